@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinemetric.functions.genres import genre_set
 from cinemetric.functions.titles import clean_title, release_year
 
 
@@ -43,3 +44,23 @@ def movie_attributes(movies: DataFrame) -> DataFrame:
     return dedup.select("movie_id", "title", "genres",
                         clean_title("title").alias("clean_title"),
                         release_year("title").alias("year"))
+
+
+def genre_pair_counts(movies: DataFrame) -> DataFrame:
+    """genre_a, genre_b, n_movies: movies carrying both genres of each unordered
+    pair (genre_a the bytewise-lesser). A movie's genres are the distinct
+    non-empty tokens of its greatest non-NULL list; case is kept.
+
+    Pairs are formed inside one movie's token array, whose size is bounded by
+    the genre list, never across rows.
+    """
+    sets = one_genres_per_movie(movies).select(
+        "movie_id", F.array_sort(genre_set("genres")).alias("g"))
+    pairs = F.flatten(F.transform(
+        F.col("g"),
+        lambda a, i: F.transform(F.slice(F.col("g"), i + 2, F.size(F.col("g"))),
+                                 lambda b: F.struct(a.alias("genre_a"), b.alias("genre_b")))))
+    exploded = sets.filter(F.size("g") >= 2).select(F.explode(pairs).alias("p"))
+    return exploded.groupBy(F.col("p.genre_a").alias("genre_a"),
+                            F.col("p.genre_b").alias("genre_b")) \
+        .agg(F.count(F.lit(1)).alias("n_movies"))

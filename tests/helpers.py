@@ -31,9 +31,33 @@ def duck_rows(con, sql: str, digits: int = 6):
     return normalise_rows(con.execute(sql).fetchall(), digits)
 
 
-def assert_same(df, con, sql: str, digits: int = 6):
-    got = spark_rows(df, digits)
-    want = duck_rows(con, sql, digits)
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None or isinstance(a, str) or isinstance(b, str):
+            return a == b
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
+
+
+def assert_same(df, con, sql: str, digits: int = 3):
+    """Rows equal as multisets; floats within a relative 1e-9."""
+    got = sorted((tuple(r) for r in df.collect()), key=_sort_key)
+    want = sorted((tuple(r) for r in con.execute(sql).fetchall()), key=_sort_key)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(_close(_plain(x), _plain(y)) for x, y in zip(g, w)), \
+            f"{g} != {w}"
+
+
+def _plain(v):
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
+    if isinstance(v, list):
+        return tuple(v)
+    if hasattr(v, "isoformat"):
+        return v.isoformat()
+    return v
+
+
+def _sort_key(row):
+    return tuple((v is None, f"{v:.3f}" if isinstance(v, float) else str(_plain(v))) for v in row)
