@@ -1,0 +1,103 @@
+"""Keyed tables with idempotent upserts, on plain parquet.
+
+A table is a folder of immutable versions ``v=<n>/`` (parquet) and a ledger
+``_ledger/`` holding one empty marker file ``<n>-<batch id>`` per committed
+version. A version is visible only after its marker exists, so a reader never
+sees a half-written version, and a batch whose id is already in the ledger is
+not applied again: re-running a merge after a failure, or re-applying the same
+rows, changes nothing.
+
+An upsert writes the merge of the current version and the batch as the next
+version (copy on write), partitioned by the table key.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_MARKER = re.compile(r"^(\d+)-(.+)$")
+
+
+def batch_fingerprint(df: DataFrame, cols: list[str] | None = None) -> str:
+    """Content id of a batch: row count and the sum of 64-bit row hashes.
+
+    Independent of row order and partitioning; equal batches get equal ids.
+    """
+    cols = cols or df.columns
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h")).first()
+    digest = row["h"] if row["h"] is not None else 0
+    return f"rows{row['n']}_hash{digest}".replace("-", "n")
+
+
+class KeyedTable:
+    """A versioned parquet table keyed by ``keys``."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 partitions: int | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self.partitions = partitions
+
+    def _path(self, sub: str = ""):
+        jvm = self.spark.sparkContext._jvm
+        return jvm.org.apache.hadoop.fs.Path(f"{self.root}/{sub}" if sub else self.root)
+
+    def _fs(self):
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return self._path().getFileSystem(conf)
+
+    def ledger(self) -> list[tuple[int, str]]:
+        """Committed (version, batch id) pairs in version order."""
+        fs = self._fs()
+        folder = self._path("_ledger")
+        if not fs.exists(folder):
+            return []
+        entries = []
+        for status in fs.listStatus(folder):
+            match = _MARKER.match(status.getPath().getName())
+            if match:
+                entries.append((int(match.group(1)), match.group(2)))
+        return sorted(entries)
+
+    def version(self) -> int | None:
+        entries = self.ledger()
+        return entries[-1][0] if entries else None
+
+    def applied(self, batch_id: str) -> bool:
+        return any(b == batch_id for _, b in self.ledger())
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The current (or a given) version, or None for an empty table."""
+        version = self.version() if version is None else version
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/v={version}")
+
+    def commit(self, df: DataFrame, batch_id: str) -> int:
+        """Write ``df`` as the next version and record ``batch_id``."""
+        current = self.version()
+        nxt = 0 if current is None else current + 1
+        out = df.repartition(self.partitions, *self.keys) if self.partitions \
+            else df.repartition(*self.keys)
+        out.write.mode("overwrite").parquet(f"{self.root}/v={nxt}")
+        fs = self._fs()
+        fs.mkdirs(self._path("_ledger"))
+        fs.create(self._path(f"_ledger/{nxt}-{batch_id}")).close()
+        return nxt
+
+    def upsert(self, batch: DataFrame, batch_id: str,
+               combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch`` into the table with ``combine(current, batch)``.
+
+        Returns False, changing nothing, when the batch id was applied before.
+        """
+        if self.applied(batch_id):
+            return False
+        self.commit(combine(self.read(), batch), batch_id)
+        return True
