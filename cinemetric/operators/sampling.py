@@ -30,7 +30,7 @@ def distinct_keys(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
 def semi_join_keys(child: DataFrame, parent: DataFrame, on: str | list[str]) -> DataFrame:
     """Child rows whose key occurs in the parent (a left semi join)."""
     keys = [on] if isinstance(on, str) else list(on)
-    return child.join(parent.select(*keys), keys, "left_semi")
+    return child.join(parent.select(*keys), keys, "left_semi").select(*child.columns)
 
 
 def sample_bernoulli(df: DataFrame, fraction: float, seed: int, keys: list[str] | None = None,
