@@ -9,8 +9,9 @@
   sparse products per round, linear in the number of edges. No pair of movies
   is ever formed.
 
-Label and rank tables are checkpointed every round to keep lineage short; the
-edge table is written once to the shared folder.
+Label and rank tables are written to the shared folder every round and read
+back, which cuts both the lineage and the optimizer's size estimates (these
+would otherwise compound round after round); the edge table is written once.
 """
 
 from __future__ import annotations
@@ -21,12 +22,16 @@ from pyspark.sql import functions as F
 from cinemetric.session import fresh_dir
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root and read it back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def distinct_edges(ratings: DataFrame) -> DataFrame:
     """user_id, movie_id: distinct rating pairs, written once and read back."""
-    edges = ratings.select("user_id", "movie_id").distinct()
-    path = fresh_dir(ratings.sparkSession, "edges")
-    edges.write.parquet(path)
-    return ratings.sparkSession.read.parquet(path)
+    return materialize(ratings.select("user_id", "movie_id").distinct(), "edges")
 
 
 def user_movie_components(ratings: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -35,14 +40,14 @@ def user_movie_components(ratings: DataFrame, max_rounds: int = 100) -> DataFram
     edges = distinct_edges(ratings)
     labels = edges.select("movie_id").distinct().select("movie_id",
                                                         F.col("movie_id").alias("label"))
-    labels = labels.checkpoint()
+    labels = materialize(labels, "labels")
     for _ in range(max_rounds):
         users = edges.join(labels, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
         moved = edges.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("new"))
         step = labels.join(moved, "movie_id", "left") \
             .select("movie_id", F.least("label", F.coalesce("new", "label")).alias("label"),
                     (F.coalesce("new", "label") < F.col("label")).alias("changed"))
-        step = step.checkpoint()
+        step = materialize(step, "labels")
         labels = step.select("movie_id", "label")
         if step.filter("changed").limit(1).count() == 0:
             break
@@ -64,34 +69,36 @@ def _corating_product(edges: DataFrame, y: DataFrame, n_raters: DataFrame) -> Da
 
 
 def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                            max_rounds: int = 200) -> DataFrame:
+                            max_rounds: int = 300) -> DataFrame:
     """movie_id, score: PageRank of each rated movie in the co-rating graph, the
     weight of A-B being the number of distinct users who rated both.
 
     Movies without edges spread their score evenly over all movies. Rounds stop
-    when the L1 change falls below ``tol``.
+    when the L1 change falls below ``tol``; each round is one write of the rank
+    table and one aggregate over it.
     """
     edges = distinct_edges(ratings)
     degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
-    movies = edges.join(degree, "user_id").groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("deg") - 1).alias("w"))
-    movies = movies.checkpoint()
+    movies = materialize(edges.join(degree, "user_id").groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("deg") - 1).alias("w")), "movie-weights")
     n_movies = movies.count()
     n_raters = movies.select("movie_id", "n")
-    rank = movies.select("movie_id", "w", F.lit(1.0 / n_movies).alias("r")).checkpoint()
+    rank = movies.select("movie_id", "w", F.lit(1.0 / n_movies).alias("r"))
+    dangling = movies.agg(F.sum(F.when(F.col("w") == 0, F.lit(1.0 / n_movies)))).first()[0] or 0.0
     base = (1.0 - damping) / n_movies
     for _ in range(max_rounds):
-        dangling = rank.filter(F.col("w") == 0).agg(F.sum("r")).first()[0] or 0.0
         y = rank.filter(F.col("w") > 0).select("movie_id", (F.col("r") / F.col("w")).alias("y"))
         cy = _corating_product(edges, y, n_raters)
         new = rank.join(cy, "movie_id", "left").select(
             "movie_id", "w", F.col("r").alias("old"),
             (F.lit(base) + F.lit(damping) * (F.coalesce("cy", F.lit(0.0))
                                              + F.lit(dangling / n_movies))).alias("r"))
-        new = new.checkpoint()
-        delta = new.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
+        new = materialize(new, "ranks")
+        summary = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
+                          F.sum(F.when(F.col("w") == 0, F.col("r"))).alias("dangling")).first()
         rank = new.select("movie_id", "w", "r")
-        if delta < tol:
+        dangling = summary["dangling"] or 0.0
+        if summary["delta"] < tol:
             break
     total = rank.agg(F.sum("r")).first()[0]
     return rank.select("movie_id", (F.col("r") / F.lit(total)).alias("score"))
