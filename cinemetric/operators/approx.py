@@ -1,7 +1,10 @@
 """Bounded-memory estimates: distinct counts, quantiles and heavy hitters.
 
 * Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, so a 5% error bound holds with a wide margin.
+  relative standard deviation, so a 5% error bound is five standard errors.
+  Below ``EXACT_BELOW`` estimated values a single register collision would
+  already cost more than 5%, so those groups are counted exactly from their
+  distinct (group, value) pairs, a set bounded by ``EXACT_BELOW`` per group.
 * Quantiles use Spark's mergeable percentile sketch with a rank error of 1/10000.
 * Heavy hitters use a Misra-Gries summary of k counters per partition, built
   over Arrow batches and merged by summation: every estimate undercounts by at
@@ -19,21 +22,36 @@ from cinemetric.functions.dates import utc_day
 from cinemetric.operators.activity import movie_genre_sets
 
 DISTINCT_RSD = 0.01
+EXACT_BELOW = 1000
 QUANTILE_ACCURACY = 10000
 
 
+def approx_distinct_by(df: DataFrame, keys: list[str], value: str, rsd: float = DISTINCT_RSD,
+                       exact_below: int = EXACT_BELOW, extra=()) -> DataFrame:
+    """keys..., n_approx (and ``extra`` aggregates): distinct ``value`` count per
+    group, HyperLogLog++ for large groups and exact for small ones."""
+    sketch = df.groupBy(*keys).agg(
+        F.approx_count_distinct(value, rsd).cast("bigint").alias("n_approx"), *extra)
+    small = sketch.filter(F.col("n_approx") < exact_below).select(*keys)
+    exact = df.select(*keys, value).join(small, keys, "left_semi").distinct() \
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_exact"))
+    return sketch.join(exact, keys, "left").withColumn(
+        "n_approx", F.coalesce("n_exact", "n_approx")).drop("n_exact")
+
+
 def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """movie_id, n_users_approx: estimated distinct raters of each movie."""
-    return ratings.groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_approx"))
+    return approx_distinct_by(ratings, ["movie_id"], "user_id", rsd) \
+        .select("movie_id", F.col("n_approx").alias("n_users_approx"))
 
 
 def approx_distinct_users_per_day(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """day, n_users_approx, n_ratings: estimated distinct raters per UTC day and
     the exact row count."""
-    return ratings.groupBy(utc_day("ts").alias("day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("n_users_approx"),
-        F.count(F.lit(1)).alias("n_ratings"))
+    days = ratings.select(utc_day("ts").alias("day"), "user_id")
+    return approx_distinct_by(days, ["day"], "user_id", rsd,
+                              extra=[F.count(F.lit(1)).alias("n_ratings")]) \
+        .select("day", F.col("n_approx").alias("n_users_approx"), "n_ratings")
 
 
 def approx_rating_quantiles_per_genre(movies: DataFrame, ratings: DataFrame,
