@@ -68,14 +68,16 @@ def _corating_product(edges: DataFrame, y: DataFrame, n_raters: DataFrame) -> Da
         .select("movie_id", (F.col("t") - F.col("n") * F.coalesce("y", F.lit(0.0))).alias("cy"))
 
 
-def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-                            max_rounds: int = 300) -> DataFrame:
+def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
+                            rel_error: float = 1e-4, max_rounds: int = 500) -> DataFrame:
     """movie_id, score: PageRank of each rated movie in the co-rating graph, the
     weight of A-B being the number of distinct users who rated both.
 
-    Movies without edges spread their score evenly over all movies. Rounds stop
-    when the L1 change falls below ``tol``; each round is one write of the rank
-    table and one aggregate over it.
+    Movies without edges spread their score evenly over all movies. The L1
+    distance to the fixed point is at most d / (1 - d) times the last round's
+    L1 change, and every score is at least (1 - d) / N, so rounds stop when the
+    change guarantees ``rel_error`` relative accuracy for every score. Each
+    round is one write of the rank table and one aggregate over it.
     """
     edges = distinct_edges(ratings)
     degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
@@ -86,6 +88,7 @@ def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85, tol: floa
     rank = movies.select("movie_id", "w", F.lit(1.0 / n_movies).alias("r"))
     dangling = movies.agg(F.sum(F.when(F.col("w") == 0, F.lit(1.0 / n_movies)))).first()[0] or 0.0
     base = (1.0 - damping) / n_movies
+    tol = rel_error * base * (1.0 - damping) / damping
     for _ in range(max_rounds):
         y = rank.filter(F.col("w") > 0).select("movie_id", (F.col("r") / F.col("w")).alias("y"))
         cy = _corating_product(edges, y, n_raters)

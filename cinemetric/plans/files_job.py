@@ -66,7 +66,7 @@ def tag_relevance_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-# Reference SQL (DuckDB) for the genre job over delivered lines.
+# Equivalent SQL (DuckDB) for the genre job over delivered lines.
 GENRE_RATINGS_FROM_FILES_SQL = """
 WITH ml AS (SELECT line FROM raw_lines
             WHERE file LIKE '%/movies.csv' AND NOT regexp_matches(line, '^\\s*$')
@@ -87,7 +87,7 @@ SELECT genre, avg(m) AS avg_rating, count(*) AS n_movies, CAST(sum(c) AS BIGINT)
 FROM t GROUP BY genre
 """
 
-# Reference SQL (DuckDB) for the tag job over delivered lines: quote-aware
+# Equivalent SQL (DuckDB) for the tag job over delivered lines: quote-aware
 # fields, routed by their count.
 TAG_RELEVANCE_FROM_FILES_SQL = """
 WITH g AS (SELECT list_transform(

@@ -20,6 +20,7 @@ from cinemetric.operators.ratings import genre_ratings, genre_rollup_from_stats
 from cinemetric.session import fresh_dir
 from cinemetric.sinks.text import (genre_rating_line, movie_stats_line, sink_genre_ratings,
                                    sink_movie_stats)
+from cinemetric.sources.delimited import scan_genre_ratings, scan_movie_stats
 from cinemetric.sources.tables import read_table
 
 MOVIE_STATS_DIR = "genre_join_rating"
@@ -28,7 +29,8 @@ GENRE_RATING_DIR = "genre_rating"
 
 def run_genre_job(movies: DataFrame, ratings: DataFrame, out_dir: str,
                   single_file: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Compute and save both genre-job results; return (movie_stats, genre_ratings).
+    """Compute and save both genre-job results; return (movie_stats, genre_ratings)
+    as read back from the saved text, so the ratings are scanned once.
 
     The per-movie statistics feed both writes, so they are persisted for the
     duration of the job (memory, spilling to disk) and released afterwards.
@@ -41,7 +43,9 @@ def run_genre_job(movies: DataFrame, ratings: DataFrame, out_dir: str,
                            single_file)
     finally:
         stats.unpersist()
-    return genre_ratings(movies, ratings)
+    spark = movies.sparkSession
+    return (scan_movie_stats(spark, f"{out_dir}/{MOVIE_STATS_DIR}"),
+            scan_genre_ratings(spark, f"{out_dir}/{GENRE_RATING_DIR}"))
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -82,7 +86,7 @@ def genre_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_in_order(lines, [F.col("genre")]).select("line_no", "line")
 
 
-# Reference SQL (DuckDB, tables as views) for the per-movie statistics.
+# Equivalent SQL (DuckDB, tables as views) for the per-movie statistics.
 MOVIE_RATING_STATS_SQL = """
 WITH stats AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings
                FROM ratings GROUP BY movie_id),
@@ -91,7 +95,7 @@ SELECT s.movie_id, s.avg_rating, s.n_ratings, cat.genres
 FROM stats s LEFT JOIN cat ON s.movie_id = cat.movie_id
 """
 
-# Reference SQL for the per-genre roll-up of movie means.
+# Equivalent SQL for the per-genre roll-up of movie means.
 GENRE_RATINGS_SQL = """
 WITH stats AS (SELECT movie_id, avg(rating) AS m, count(*) AS c FROM ratings GROUP BY movie_id),
      cat AS (SELECT movie_id, max(genres) AS genres FROM movies GROUP BY movie_id),
@@ -102,7 +106,7 @@ SELECT genre, avg(m) AS avg_rating, count(*) AS n_movies, CAST(sum(c) AS BIGINT)
 FROM t GROUP BY genre
 """
 
-# Reference SQL for the saved per-movie text; means of half stars print the same
+# Equivalent SQL for the saved per-movie text; means of half stars print the same
 # in both engines.
 MOVIE_STATS_LINES_SQL = """
 WITH stats AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings

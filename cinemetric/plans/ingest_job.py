@@ -15,7 +15,7 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_lines(read_table(spark, data_dir, "raw_lines"), fresh_dir(spark, "ingest"))
 
 
-# Reference SQL (DuckDB) for the line classification.
+# Equivalent SQL (DuckDB) for the line classification.
 INGEST_STATUS_SQL = """
 WITH f AS (SELECT line_id, line,
                   regexp_replace(split_part(file, '/', -1), '\\.csv$', '') AS kind,

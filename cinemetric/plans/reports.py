@@ -173,7 +173,7 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(df, "movie-profile")
 
 
-# Reference SQL (DuckDB, tables as views) for the reports above. GENRE_SET is the
+# Equivalent SQL (DuckDB, tables as views) for the reports above. GENRE_SET is the
 # cleaned genre reading: distinct non-empty tokens of the greatest list.
 _CAT = "cat AS (SELECT movie_id, max(title) AS title, max(genres) AS genres FROM movies GROUP BY movie_id)"
 _GSET = "list_distinct(list_filter(string_split(genres, '|'), lambda x: x <> ''))"

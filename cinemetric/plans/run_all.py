@@ -57,7 +57,7 @@ def rerun_replaces_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_result_lines(spark, out_dir, "n_lines")
 
 
-# Reference SQL for the row count of each result of one run.
+# Equivalent SQL for the row count of each result of one run.
 RUN_ALL_COUNTS_SQL = """
 WITH cat AS (SELECT movie_id, max(genres) AS genres FROM movies GROUP BY movie_id),
      stats AS (SELECT movie_id FROM ratings GROUP BY movie_id),

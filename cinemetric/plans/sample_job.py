@@ -122,12 +122,13 @@ def sample_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = read_tables(spark, data_dir, "raw_lines")
     out_dir = fresh_dir(spark, "sample-files")
     refuse_same_folder(data_dir, out_dir)
-    kept = sample_lines(tables["raw_lines"])
+    sample_lines(tables["raw_lines"]).write.parquet(f"{out_dir}/_kept")
+    kept = spark.read.parquet(f"{out_dir}/_kept")
     write_line_sample(kept, out_dir)
     return kept
 
 
-# Reference SQL (DuckDB) for the rows kept by the table sample.
+# Equivalent SQL (DuckDB) for the rows kept by the table sample.
 SAMPLE_TABLES_SQL = """
 WITH m AS (SELECT * FROM movies
            WHERE CAST('0x' || substr(md5('42:movies:' || movie_id), 1, 8) AS BIGINT)
@@ -149,7 +150,7 @@ WHERE tag_id IN (SELECT tag_id FROM t)
       < 0.1 * 4294967296
 """
 
-# Reference SQL (DuckDB) for the kept delivered lines.
+# Equivalent SQL (DuckDB) for the kept delivered lines.
 SAMPLE_RAW_FILES_SQL = """
 WITH l AS (SELECT file, line_no, line, split_part(line, ',', 1) AS f0,
                   split_part(line, ',', 2) AS f1

@@ -200,7 +200,7 @@ def sink_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-# Reference SQL (DuckDB, tables as views) for the steps above.
+# Equivalent SQL (DuckDB, tables as views) for the steps above.
 _VALID = "relevance IS NOT NULL AND NOT isnan(relevance) AND relevance >= 0"
 
 PROJECT_COLUMNS_SQL = "SELECT movie_id, rating FROM ratings"

@@ -48,7 +48,7 @@ def latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> DataFram
     return table.read()
 
 
-# Reference SQL (DuckDB): the per-movie statistics over all ratings.
+# Equivalent SQL (DuckDB): the per-movie statistics over all ratings.
 INCREMENTAL_MOVIE_STATS_SQL = """
 WITH s AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings FROM ratings
            GROUP BY movie_id),
@@ -56,7 +56,7 @@ WITH s AS (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings FRO
 SELECT s.movie_id, avg_rating, n_ratings, c.genres FROM s LEFT JOIN c ON s.movie_id = c.movie_id
 """
 
-# Reference SQL (DuckDB): the latest rating per pair.
+# Equivalent SQL (DuckDB): the latest rating per pair.
 LATEST_RATING_SQL = """
 SELECT user_id, movie_id, arg_max(rating, (ts, rating)) AS rating, max(ts) AS ts,
        count(*) AS n_versions

@@ -47,7 +47,7 @@ def tag_relevance_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_in_order(lines, [text_key("tag_id")]).select("line_no", "line")
 
 
-# Reference SQL (DuckDB, tables as views) for the tag result.
+# Equivalent SQL (DuckDB, tables as views) for the tag result.
 TAG_RELEVANCE_SQL = """
 WITH totals AS (SELECT tag_id, sum(relevance) AS total_relevance FROM genome_scores
                 WHERE relevance IS NOT NULL AND NOT isnan(relevance) AND relevance >= 0

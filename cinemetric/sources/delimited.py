@@ -28,6 +28,7 @@ SCORES_HEADER = "movieId"
 TAGS_HEADER = "tagId"
 
 _SAVED_STATS = r"^([^:]*):([^,]*),([^,]*),(.*)$"
+_SAVED_GENRE = r"^(.*):([^:,]*),([^:,]*),([^:,]*)$"
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -179,3 +180,25 @@ def parse_movie_stats_lines(lines: DataFrame, col: str = LINE) -> DataFrame:
 def scan_movie_stats(spark: SparkSession, path: str) -> DataFrame:
     """Read a saved per-movie result folder back into typed rows."""
     return parse_movie_stats_lines(read_lines(spark, path))
+
+
+def parse_genre_rating_lines(lines: DataFrame, col: str = LINE) -> DataFrame:
+    """genre, avg_rating, n_movies, n_ratings from saved ``genre:avg,n,n`` lines.
+
+    The three numbers are taken from the end of the line, so a genre label may
+    hold colons and commas.
+    """
+    text = F.col(col)
+    kept = lines.filter(F.length(text) > 0)
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, _SAVED_GENRE, i)
+
+    return kept.select(part(1).alias("genre"), part(2).cast("double").alias("avg_rating"),
+                       part(3).cast("long").alias("n_movies"),
+                       part(4).cast("long").alias("n_ratings"))
+
+
+def scan_genre_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Read a saved per-genre result folder back into typed rows."""
+    return parse_genre_rating_lines(read_lines(spark, path))

@@ -1,4 +1,4 @@
-"""Report and job queries against their reference SQL in DuckDB, over the sf0.01
+"""Report and job queries against equivalent SQL run in DuckDB, over the sf0.01
 tables and the small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -76,5 +76,5 @@ def con(folder):
 
 
 @pytest.mark.parametrize("query, sql", CASES, ids=[f.__name__ for f, _ in CASES])
-def test_query_matches_reference_sql(spark, folder, con, query, sql):
+def test_query_matches_equivalent_sql(spark, folder, con, query, sql):
     assert_same(query(spark, folder), con, sql)
