@@ -185,3 +185,19 @@ def test_missing_input_fails(spark, tmp_out):
     with pytest.raises(Exception):
         run_genre_job_on_files(spark, os.path.join(tmp_out, "absent.csv"),
                                os.path.join(tmp_out, "absent2.csv"), os.path.join(tmp_out, "o"))
+
+
+def test_malformed_rating_movie_id_fails(spark, tmp_out):
+    mpath = _write(os.path.join(tmp_out, "movies.csv"), ["7,T,Drama"])
+    rpath = _write(os.path.join(tmp_out, "ratings.csv"), ["1,x,4.0,0"])
+    with pytest.raises(Exception):
+        run_genre_job_on_files(spark, mpath, rpath, os.path.join(tmp_out, "out"))
+
+
+def test_rated_movie_with_empty_genre_field(spark, tmp_out):
+    mpath = _write(os.path.join(tmp_out, "movies.csv"), ["7,T,"])
+    rpath = _write(os.path.join(tmp_out, "ratings.csv"), ["1,7,4.0,0"])
+    out = os.path.join(tmp_out, "out")
+    run_genre_job_on_files(spark, mpath, rpath, out)
+    assert _read_lines(os.path.join(out, MOVIE_STATS_DIR)) == ["7:4.0,1,"]
+    assert _read_lines(os.path.join(out, GENRE_RATING_DIR)) == []

@@ -110,3 +110,11 @@ def test_line_sample_headerless_and_consistent(spark, tmp_out):
 def test_output_folder_equal_to_input_refused():
     with pytest.raises(ValueError):
         refuse_same_folder("/data/in", "/data/in/")
+
+
+def test_headerless_sample_keeps_first_row(spark):
+    # Invented headerless delivery: the first line is data, not a header.
+    lines = [("d/movies.csv", i, f"{i},T{i},A") for i in range(1, 6)]
+    raw = spark.createDataFrame(lines, "file string, line_no bigint, line string")
+    kept = sample_lines(raw, 1.0, 1.0, 1.0)
+    assert sorted(r.line_no for r in kept.collect()) == [1, 2, 3, 4, 5]
