@@ -19,14 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.session import fresh_dir
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` to a fresh folder under the shared root and read it back."""
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from cinemetric.session import materialize
 
 
 def distinct_edges(ratings: DataFrame) -> DataFrame:
