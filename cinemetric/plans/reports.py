@@ -173,13 +173,15 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(df, "movie-profile")
 
 
-# Equivalent SQL (DuckDB, tables as views) for the reports above. GENRE_SET is the
+# Equivalent SQL (DuckDB, tables as views) for the reports above. _GSET is the
 # cleaned genre reading: distinct non-empty tokens of the greatest list.
-_CAT = "cat AS (SELECT movie_id, max(title) AS title, max(genres) AS genres FROM movies GROUP BY movie_id)"
+_CAT = ("cat AS (SELECT movie_id, max(title) AS title, max(genres) AS genres FROM movies"
+        " GROUP BY movie_id)")
 _GSET = "list_distinct(list_filter(string_split(genres, '|'), lambda x: x <> ''))"
 _DAY = "(DATE '1970-01-01' + CAST(floor(ts / 86400) AS INTEGER))"
 _VALID = "relevance IS NOT NULL AND NOT isnan(relevance) AND relevance >= 0"
-_YEAR = "CASE WHEN regexp_matches(trim(title), '\\(([0-9]{4})\\)$') THEN CAST(regexp_extract(trim(title), '\\(([0-9]{4})\\)$', 1) AS INTEGER) END"
+_YEAR = ("CASE WHEN regexp_matches(trim(title), '\\(([0-9]{4})\\)$')"
+         " THEN CAST(regexp_extract(trim(title), '\\(([0-9]{4})\\)$', 1) AS INTEGER) END")
 
 USER_RATING_STATS_SQL = """
 SELECT user_id, count(*) AS n_ratings, avg(rating) AS avg_rating,
