@@ -144,3 +144,12 @@ def genre_decade_rollup(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return by_genre.unionByName(by_decade).select(
         "level", "genre", F.col("decade").cast("int").alias("decade"),
         F.col("n").cast("bigint").alias("n_ratings"), (F.col("s") / F.col("n")).alias("avg_rating"))
+
+
+def rating_scale_drift(ratings: DataFrame) -> DataFrame:
+    """year, n_ratings, half_star_share, avg_rating per UTC year of rating: how
+    the use of half stars (0.5, 1.5, ...) changes over time."""
+    half = F.when((F.col("rating") * 2) % 2 == 1, 1).otherwise(0)
+    return ratings.groupBy(utc_year("ts").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_ratings"), F.avg(half).alias("half_star_share"),
+        F.avg("rating").alias("avg_rating"))

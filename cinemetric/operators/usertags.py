@@ -55,3 +55,13 @@ def user_tags_to_genome(user_tags: DataFrame, genome_tags: DataFrame) -> DataFra
         F.sum("n").cast("bigint").alias("n_applications"),
         F.countDistinct("movie_id").alias("n_movies"),
         F.countDistinct("user_id").alias("n_users"))
+
+
+def user_tag_genome_gap(user_tags: DataFrame, genome_tags: DataFrame) -> DataFrame:
+    """tag, n_applications, n_users for normalised user tags that match no
+    dictionary name: candidates for extending the dictionary."""
+    names = genome_tags.filter(F.col("tag").isNotNull()) \
+        .select(normalize_tag("tag").alias("key")).filter(F.col("key").isNotNull()).distinct()
+    keyed = normalized_user_tags(user_tags).join(names, "key", "left_anti")
+    return keyed.groupBy(F.col("key").alias("tag")).agg(
+        F.count(F.lit(1)).alias("n_applications"), F.countDistinct("user_id").alias("n_users"))

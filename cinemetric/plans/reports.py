@@ -173,6 +173,21 @@ def movie_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _written(df, "movie-profile")
 
 
+def tag_coverage_per_movie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per genome movie: scored tags, repeated and invalid cells, coverage."""
+    return genome.tag_coverage_per_movie(*_t(spark, data_dir, "genome_tags", "genome_scores"))
+
+
+def rating_scale_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year of rating: ratings, share of half stars, mean rating."""
+    return activity.rating_scale_drift(*_t(spark, data_dir, "ratings"))
+
+
+def user_tag_genome_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised user tags that match no genome dictionary name."""
+    return usertags.user_tag_genome_gap(*_t(spark, data_dir, "user_tags", "genome_tags"))
+
+
 # Equivalent SQL (DuckDB, tables as views) for the reports above. _GSET is the
 # cleaned genre reading: distinct non-empty tokens of the greatest list.
 _CAT = ("cat AS (SELECT movie_id, max(title) AS title, max(genres) AS genres FROM movies"
@@ -405,3 +420,22 @@ SELECT cat.movie_id,
 FROM cat LEFT JOIN s ON cat.movie_id = s.movie_id LEFT JOIN l ON cat.movie_id = l.movie_id
 LEFT JOIN t ON cat.movie_id = t.movie_id
 """
+
+TAG_COVERAGE_PER_MOVIE_SQL = f"""
+WITH c AS (SELECT movie_id, tag_id, count(*) AS n,
+                  max(CASE WHEN coalesce({_VALID}, false) THEN 1 ELSE 0 END) AS has_valid,
+                  sum(CASE WHEN coalesce({_VALID}, false) THEN 0 ELSE 1 END) AS bad
+           FROM genome_scores GROUP BY 1, 2)
+SELECT movie_id, CAST(sum(has_valid) AS BIGINT) AS n_tags, CAST(sum(n) AS BIGINT) AS n_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS n_repeated, CAST(sum(bad) AS BIGINT) AS n_invalid,
+       sum(has_valid) / (SELECT count(DISTINCT tag_id) FROM genome_tags) AS coverage
+FROM c GROUP BY movie_id
+"""
+
+RATING_SCALE_DRIFT_SQL = f"""
+SELECT CAST(year({_DAY}) AS INTEGER) AS year, count(*) AS n_ratings,
+       avg(CASE WHEN CAST(rating * 2 AS BIGINT) % 2 = 1 AND rating * 2 = floor(rating * 2)
+                THEN 1 ELSE 0 END) AS half_star_share,
+       avg(rating) AS avg_rating
+FROM ratings GROUP BY 1
+"""

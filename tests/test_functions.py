@@ -10,6 +10,7 @@ from cinemetric.functions.dates import utc_day, utc_day_start, utc_year
 from cinemetric.functions.genres import genre_set, job_genre_tokens
 from cinemetric.functions.text import csv_values, double_text, normalize_tag
 from cinemetric.functions.titles import clean_title, release_year
+from cinemetric.operators.usertags import user_tag_genome_gap
 
 
 def test_csv_values(spark):
@@ -62,3 +63,13 @@ def test_utc_parts(spark):
                    (datetime.date(1970, 1, 2), 86400, 1970),
                    (datetime.date(2010, 1, 1), 1262304000, 2010),
                    (datetime.date(1969, 12, 31), -86400, 1969)]
+
+
+def test_user_tag_gap_excludes_dictionary_names(spark):
+    # Invented user tags and dictionary names.
+    tags = spark.createDataFrame([(1, 1, "Dark  Comedy", 0), (2, 1, "dark comedy", 0),
+                                  (3, 2, "Twist", 0), (3, 2, None, 0), (4, 3, "twist ", 0)],
+                                 "user_id long, movie_id long, tag string, ts long")
+    names = spark.createDataFrame([(1, "TWIST"), (2, None)], "tag_id long, tag string")
+    got = sorted(tuple(r) for r in user_tag_genome_gap(tags, names).collect())
+    assert got == [("dark comedy", 2, 2)]

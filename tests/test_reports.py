@@ -50,6 +50,8 @@ CASES = [
     (reports.tag_relevance_profile, reports.TAG_RELEVANCE_PROFILE_SQL),
     (reports.top_tags_per_genre, reports.TOP_TAGS_PER_GENRE_SQL),
     (reports.movie_profile, reports.MOVIE_PROFILE_SQL),
+    (reports.tag_coverage_per_movie, reports.TAG_COVERAGE_PER_MOVIE_SQL),
+    (reports.rating_scale_drift, reports.RATING_SCALE_DRIFT_SQL),
     (models.item_cooccurrence_topk, models.ITEM_COOCCURRENCE_TOPK_SQL),
     (models.movie_genome_neighbors, models.MOVIE_GENOME_NEIGHBORS_SQL),
     (tables_job.incremental_movie_stats, tables_job.INCREMENTAL_MOVIE_STATS_SQL),
