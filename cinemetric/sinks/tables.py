@@ -101,3 +101,94 @@ class KeyedTable:
             return False
         self.commit(combine(self.read(), batch), batch_id)
         return True
+
+
+class UpdateLog:
+    """A merge-on-read keyed table for streaming output.
+
+    Each micro-batch writes only the rows it changed, to its own folder
+    ``updates/epoch=<id>``; a replayed micro-batch rewrites the same folder with
+    the same rows, so every batch lands exactly once. A row may be a tombstone
+    (``_deleted``), which removes its key. The current table is, per key, the
+    row of the latest epoch that is not a tombstone, so a write costs the size
+    of the change, not of the table. ``compact`` folds the updates into a
+    snapshot ``snapshots/upto=<epoch>`` that later reads start from.
+    """
+
+    DELETED = "_deleted"
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.keys = list(keys)
+        self._fs_table = KeyedTable(spark, self.root, self.keys)
+
+    def _list(self, sub: str, prefix: str) -> list[int]:
+        fs = self._fs_table._fs()
+        folder = self._fs_table._path(sub)
+        if not fs.exists(folder):
+            return []
+        out = []
+        for status in fs.listStatus(folder):
+            name = status.getPath().getName()
+            if name.startswith(prefix) and fs.exists(self._fs_table._path(
+                    f"{sub}/{name}/_SUCCESS")):
+                out.append(int(name[len(prefix):]))
+        return sorted(out)
+
+    def write(self, rows: DataFrame, epoch: int, deleted: DataFrame | None = None) -> None:
+        """Record the changed ``rows`` (and the deleted keys) of one epoch."""
+        out = rows.withColumn(self.DELETED, F.lit(False))
+        if deleted is not None:
+            blanks = [F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields
+                      if f.name not in self.keys]
+            out = out.unionByName(deleted.select(*self.keys, *blanks,
+                                                 F.lit(True).alias(self.DELETED)))
+        out.write.mode("overwrite").parquet(f"{self.root}/updates/epoch={epoch}")
+
+    def read_before(self, epoch: int) -> DataFrame | None:
+        """The rows as they stood before ``epoch`` was written (for replays)."""
+        return self.read(before=epoch)
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The current rows (or those before epoch ``before``), or None when empty."""
+        snapshots = self._list("snapshots", "upto=")
+        epochs = self._list("updates", "epoch=")
+        if before is not None:
+            snapshots = [e for e in snapshots if e < before]
+            epochs = [e for e in epochs if e < before]
+        base = snapshots[-1] if snapshots else None
+        newer = [e for e in epochs if base is None or e > base]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.parquet(f"{self.root}/snapshots/upto={base}")
+                         .withColumn("_epoch", F.lit(base)).withColumn(self.DELETED, F.lit(False)))
+        if newer:
+            paths = [f"{self.root}/updates/epoch={e}" for e in newer]
+            parts.append(self.spark.read.option("basePath", f"{self.root}/updates")
+                         .parquet(*paths).withColumnRenamed("epoch", "_epoch"))
+        if not parts:
+            return None
+        rows = parts[0]
+        for part in parts[1:]:
+            rows = rows.unionByName(part, allowMissingColumns=True)
+        values = [c for c in rows.columns if c not in self.keys and c != "_epoch"]
+        latest = rows.groupBy(*self.keys).agg(
+            F.max_by(F.struct(*values), "_epoch").alias("_row"))
+        current = latest.filter(~F.col(f"_row.{self.DELETED}"))
+        return current.select(*self.keys, *[F.col(f"_row.{c}").alias(c) for c in values
+                                            if c != self.DELETED])
+
+    def maybe_compact(self, epoch: int, every: int) -> None:
+        """Compact after every ``every``-th epoch, bounding the updates a read merges."""
+        if every and epoch % every == every - 1:
+            self.compact()
+
+    def compact(self) -> int | None:
+        """Write the current rows as a snapshot of all epochs so far."""
+        epochs = self._list("updates", "epoch=")
+        if not epochs:
+            return None
+        current = self.read()
+        current.write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={epochs[-1]}")
+        return epochs[-1]

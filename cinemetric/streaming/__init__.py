@@ -1,9 +1,9 @@
 """Structured Streaming jobs over a landing folder of parquet files.
 
-Each job reads its input folder as a stream, keeps its progress (offsets and
-aggregation state) in a checkpoint folder, and maintains its result in a keyed
-table whose ledger records every applied micro-batch id. A micro-batch that is
-replayed after a restart is therefore applied at most once, and a query stopped
-and restarted from its checkpoint ends with the same result as one
-uninterrupted run.
+Each job reads its input folder as a stream and keeps its progress (offsets and
+aggregation state) in a checkpoint folder. Results are kept in merge-on-read
+update logs: every micro-batch writes the rows it changed to a folder named by
+its batch id, which a replay after a restart rewrites with the same rows, so a
+query stopped and restarted from its checkpoint ends with the same result as
+one uninterrupted run.
 """
