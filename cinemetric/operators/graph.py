@@ -76,11 +76,16 @@ def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
     degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
     movies = materialize(edges.join(degree, "user_id").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("deg") - 1).alias("w")), "movie-weights")
-    n_movies = movies.count()
+    sizes = movies.agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")).first()
+    n_movies, total_w = sizes["n"], float(sizes["w"] or 0)
     n_raters = movies.select("movie_id", "n")
-    rank = movies.select("movie_id", "w", F.lit(1.0 / n_movies).alias("r"))
-    dangling = movies.agg(F.sum(F.when(F.col("w") == 0, F.lit(1.0 / n_movies)))).first()[0] or 0.0
     base = (1.0 - damping) / n_movies
+    # Start near the fixed point: without teleport an undirected walk settles in
+    # proportion to the weighted degree W.
+    start = F.lit(base) + (F.lit(damping) * F.col("w") / F.lit(total_w) if total_w > 0
+                           else F.lit(damping / n_movies))
+    rank = movies.select("movie_id", "w", start.alias("r"))
+    dangling = rank.agg(F.sum(F.when(F.col("w") == 0, F.col("r")))).first()[0] or 0.0
     tol = rel_error * base * (1.0 - damping) / damping
     for _ in range(max_rounds):
         y = rank.filter(F.col("w") > 0).select("movie_id", (F.col("r") / F.col("w")).alias("y"))
