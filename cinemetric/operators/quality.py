@@ -51,12 +51,15 @@ def validate_ratings_table(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     rows = ratings.agg(F.count(F.lit(1)).alias("v"),
                        F.sum(F.when(off_scale, 1).otherwise(0)).alias("off"))
     known = movies.select("movie_id").distinct()
+    # Distinct pairs are taken from the distinct rows, which the plan computes
+    # once (the exchange is reused), so the ratings are de-duplicated once.
+    distinct_rows = ratings.select(*RATING_COLUMNS).distinct()
     parts = [
         rows.select(F.lit("rows").alias("k"), "v"),
         rows.select(F.lit("off_scale").alias("k"), F.coalesce("off", F.lit(0)).alias("v")),
-        ratings.select(*RATING_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("v"))
+        distinct_rows.agg(F.count(F.lit(1)).alias("v"))
         .select(F.lit("distinct_rows").alias("k"), "v"),
-        ratings.select("user_id", "movie_id").distinct().agg(F.count(F.lit(1)).alias("v"))
+        distinct_rows.select("user_id", "movie_id").distinct().agg(F.count(F.lit(1)).alias("v"))
         .select(F.lit("distinct_pairs").alias("k"), "v"),
         ratings.join(known, "movie_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
         .select(F.lit("unknown_movie").alias("k"), "v"),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from cinemetric.functions.draws import keyed_draw
 from cinemetric.operators.sampling import (sample_bernoulli, sample_children_thinned,
                                            sample_dataset)
-from cinemetric.plans.sample_job import refuse_same_folder, sample_lines, write_line_sample
+from cinemetric.plans.sample_job import (refuse_same_folder, sample_lines, write_line_sample,
+                                         write_table_sample)
 from cinemetric.schemas import GENOME_SCORES, GENOME_TAGS, MOVIES, RATINGS
 
 
@@ -118,3 +119,11 @@ def test_headerless_sample_keeps_first_row(spark):
     raw = spark.createDataFrame(lines, "file string, line_no bigint, line string")
     kept = sample_lines(raw, 1.0, 1.0, 1.0)
     assert sorted(r.line_no for r in kept.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_written_samples_keep_input_schemas(spark, tmp_out):
+    tables = _tables(spark)
+    paths = write_table_sample(tables, os.path.join(tmp_out, "s"),
+                               in_dir=os.path.join(tmp_out, "in"), movie_fraction=0.5)
+    for name, path in paths.items():
+        assert spark.read.parquet(path).schema == tables[name].schema
