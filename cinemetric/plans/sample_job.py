@@ -104,14 +104,16 @@ def write_line_sample(kept: DataFrame, out_dir: str) -> None:
     """Write kept lines headerless under ``out_dir/<input file path>``.
 
     One write per delivered file kind; each delivery folder becomes a partition
-    folder under the file's own name, lines in their original order.
+    folder under the file's own name. The lines are range-partitioned on
+    (delivery, line number), so part files keep the original order and no
+    single task writes a whole file.
     """
     base = F.substring_index(F.col("file"), "/", -1)
     folder = F.regexp_extract(F.col("file"), r"^(.*)/[^/]*$", 1)
     staged = kept.select(base.alias("name"), folder.alias("delivery"), "line_no", "line")
     for name in ("movies.csv", "ratings.csv", "genome-tags.csv", "genome-scores.csv"):
         (staged.filter(F.col("name") == name)
-         .repartition("delivery").sortWithinPartitions("delivery", "line_no")
+         .orderBy("delivery", "line_no")
          .select(F.col("line").alias("value"), "delivery")
          .write.mode("overwrite").partitionBy("delivery").text(f"{out_dir}/{name}"))
 
