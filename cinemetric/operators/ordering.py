@@ -49,3 +49,23 @@ def number_in_order(df: DataFrame, order_by: list[Column], name: str = "line_no"
     numbered = ordered.join(F.broadcast(offsets), part == F.col("_part"))
     position = F.col("_offset") + F.col("_row_id").bitwiseAND(F.lit(_LOW_BITS)) + F.lit(1)
     return numbered.select(position.cast("bigint").alias(name), *df.columns)
+
+
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
+                    salt_of: list[str], buckets: int = 32, rank: str = "rank") -> DataFrame:
+    """The first ``k`` rows of every group under ``order`` (a total order), with
+    their 1-based ``rank``.
+
+    A hot group is not sorted in one task: rows are first ranked within
+    (group, salt) sub-groups, the salt hashing ``salt_of``, and only each
+    sub-group's first ``k`` rows (at most ``k * buckets`` per group) meet in the
+    final ranking. The top k of the union of the sub-groups' top k is the top k
+    of the group, so the result is exact.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_of]), F.lit(buckets))
+    first = Window.partitionBy(*group, "_salt").orderBy(*order)
+    local = df.withColumn("_salt", salt).withColumn("_local", F.row_number().over(first)) \
+        .filter(F.col("_local") <= k).drop("_local", "_salt")
+    final = Window.partitionBy(*group).orderBy(*order)
+    return local.withColumn(rank, F.row_number().over(final).cast("int")) \
+        .filter(F.col(rank) <= k)

@@ -8,10 +8,11 @@ row before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.functions.text import normalize_tag
+from cinemetric.operators.ordering import top_k_per_group
 
 
 def normalized_user_tags(user_tags: DataFrame) -> DataFrame:
@@ -31,14 +32,14 @@ def user_tag_counts(user_tags: DataFrame) -> DataFrame:
 
 def movie_tag_cloud(user_tags: DataFrame, k: int = 5) -> DataFrame:
     """movie_id, rank, tag, n_users: each movie's k tags applied by the most
-    distinct users, ties by tag text (code point order)."""
+    distinct users, ties by tag text (code point order). A movie holding a
+    large share of all tags is ranked in salted sub-groups first."""
     keyed = normalized_user_tags(user_tags)
     per_tag = keyed.select("movie_id", "key", "user_id").distinct() \
         .groupBy("movie_id", "key").agg(F.count(F.lit(1)).alias("n_users"))
-    order = Window.partitionBy("movie_id").orderBy(F.desc("n_users"), F.asc("key"))
-    return per_tag.withColumn("rank", F.row_number().over(order).cast("int")) \
-        .filter(F.col("rank") <= k) \
-        .select("movie_id", "rank", F.col("key").alias("tag"), "n_users")
+    ranked = top_k_per_group(per_tag, ["movie_id"], [F.desc("n_users"), F.asc("key")], k,
+                             salt_of=["key"])
+    return ranked.select("movie_id", "rank", F.col("key").alias("tag"), "n_users")
 
 
 def user_tags_to_genome(user_tags: DataFrame, genome_tags: DataFrame) -> DataFrame:
