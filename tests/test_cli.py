@@ -42,3 +42,12 @@ def test_sample_task_refuses_own_input(spark, tmp_out):
 def test_unknown_task(tmp_out):
     with pytest.raises(SystemExit):
         cli.main(["nope", tmp_out, tmp_out])
+
+
+def test_all_stops_when_genre_job_fails(spark, tmp_out):
+    in_dir = _inputs(os.path.join(tmp_out, "in"))
+    _write(os.path.join(in_dir, "movies.csv"), ["x,Broken,Drama"])
+    out = os.path.join(tmp_out, "out")
+    with pytest.raises(Exception):
+        cli.main(["all", in_dir, out])
+    assert not os.path.exists(os.path.join(out, "tags_genome"))
