@@ -2,10 +2,10 @@
 rating per (user, movie).
 
 Both keep mergeable state (sums and counts; the greatest (ts, rating) and a
-count), so merging a batch is a full outer join of the stored table with the
-batch's aggregate on the key, never a recomputation over all ratings. Batches
-are identified by content (``batch_fingerprint``); a batch already in the ledger
-is not merged again.
+count), so merging a batch is a full outer join of the stored rows of the
+batch's keys with the batch's aggregate, never a recomputation over all
+ratings; only the changed rows are written. Batches are identified by content
+(``batch_fingerprint``); a batch already in the ledger is not merged again.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetric.operators.catalogue import one_genres_per_movie
-from cinemetric.sinks.tables import KeyedTable, batch_fingerprint
+from cinemetric.sinks.tables import MergeTable, batch_fingerprint
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
@@ -38,13 +38,13 @@ def merge_movie_stats(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         .cast("bigint").alias("n_ratings"))
 
 
-def apply_rating_batch(table: KeyedTable, ratings: DataFrame) -> bool:
+def apply_rating_batch(table: MergeTable, ratings: DataFrame) -> bool:
     """Merge one batch of ratings into a per-movie statistics table."""
     batch_id = batch_fingerprint(ratings, RATING_COLUMNS)
-    return table.upsert(movie_stats_state(ratings), batch_id, merge_movie_stats)
+    return table.merge(movie_stats_state(ratings), batch_id, merge_movie_stats)
 
 
-def movie_stats_view(table: KeyedTable, movies: DataFrame) -> DataFrame:
+def movie_stats_view(table: MergeTable, movies: DataFrame) -> DataFrame:
     """movie_id, avg_rating, n_ratings, genres from the stored state."""
     state = table.read()
     return state.join(one_genres_per_movie(movies), "movie_id", "left").select(
@@ -78,7 +78,7 @@ def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
                 "n_versions")
 
 
-def apply_latest_batch(table: KeyedTable, ratings: DataFrame) -> bool:
+def apply_latest_batch(table: MergeTable, ratings: DataFrame) -> bool:
     """Upsert one batch of ratings into the latest-rating table."""
     batch_id = batch_fingerprint(ratings, RATING_COLUMNS)
-    return table.upsert(latest_state(ratings), batch_id, merge_latest)
+    return table.merge(latest_state(ratings), batch_id, merge_latest)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cinemetric.operators.incremental import (apply_latest_batch, apply_rating_batch,
                                               movie_stats_view)
 from cinemetric.session import fresh_dir
-from cinemetric.sinks.tables import KeyedTable
+from cinemetric.sinks.tables import MergeTable
 from cinemetric.sources.tables import read_table
 
 SPLIT_TS = 1262304000
@@ -27,7 +27,7 @@ def _batches(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
 def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie statistics kept current by merging rating batches."""
     ratings = read_table(spark, data_dir, "ratings")
-    table = KeyedTable(spark, fresh_dir(spark, "movie-stats-table"), ["movie_id"])
+    table = MergeTable(spark, fresh_dir(spark, "movie-stats-table"), ["movie_id"])
     first, second = _batches(ratings)
     apply_rating_batch(table, first)
     apply_rating_batch(table, second)
@@ -39,7 +39,7 @@ def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest rating per (user, movie), kept as an upserted table."""
     ratings = read_table(spark, data_dir, "ratings")
-    table = KeyedTable(spark, fresh_dir(spark, "latest-rating-table"), ["user_id", "movie_id"])
+    table = MergeTable(spark, fresh_dir(spark, "latest-rating-table"), ["user_id", "movie_id"])
     first, second = _batches(ratings)
     apply_latest_batch(table, first)
     apply_latest_batch(table, second)

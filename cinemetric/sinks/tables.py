@@ -117,11 +117,12 @@ class UpdateLog:
 
     DELETED = "_deleted"
 
-    def __init__(self, spark: SparkSession, root: str, keys: list[str]):
+    def __init__(self, spark: SparkSession, root: str, keys: list[str], committed=None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.keys = list(keys)
         self._fs_table = KeyedTable(spark, self.root, self.keys)
+        self._committed = committed
 
     def _list(self, sub: str, prefix: str) -> list[int]:
         fs = self._fs_table._fs()
@@ -134,6 +135,9 @@ class UpdateLog:
             if name.startswith(prefix) and fs.exists(self._fs_table._path(
                     f"{sub}/{name}/_SUCCESS")):
                 out.append(int(name[len(prefix):]))
+        if self._committed is not None:
+            allowed = self._committed()
+            out = [e for e in out if e in allowed]
         return sorted(out)
 
     def write(self, rows: DataFrame, epoch: int, deleted: DataFrame | None = None) -> None:
@@ -192,3 +196,45 @@ class UpdateLog:
         current = self.read()
         current.write.mode("overwrite").parquet(f"{self.root}/snapshots/upto={epochs[-1]}")
         return epochs[-1]
+
+
+class MergeTable:
+    """A keyed table merged batch by batch, writing only the rows a batch changes.
+
+    Each merge reads the stored rows of the batch's keys, combines them with
+    the batch and records the result as the next epoch of an ``UpdateLog``; a
+    ledger marker ``_ledger/<epoch>-<batch id>`` commits the epoch. Reads see
+    committed epochs only, so a merge interrupted before its marker is simply
+    redone, and a batch whose id is in the ledger is not merged again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, keys: list[str],
+                 compact_every: int = 10):
+        self.keys = list(keys)
+        self.ledger = KeyedTable(spark, root, keys)
+        self.log = UpdateLog(spark, root, keys,
+                             committed=lambda: {v for v, _ in self.ledger.ledger()})
+        self.compact_every = compact_every
+
+    def applied(self, batch_id: str) -> bool:
+        return self.ledger.applied(batch_id)
+
+    def read(self) -> DataFrame | None:
+        return self.log.read()
+
+    def merge(self, batch: DataFrame, batch_id: str,
+              combine: Callable[[DataFrame | None, DataFrame], DataFrame]) -> bool:
+        """Merge ``batch``; False, changing nothing, when its id was merged before."""
+        entries = self.ledger.ledger()
+        if any(b == batch_id for _, b in entries):
+            return False
+        epoch = entries[-1][0] + 1 if entries else 0
+        current = self.read()
+        touched = None if current is None else current.join(
+            batch.select(*self.keys).distinct(), self.keys, "left_semi")
+        self.log.write(combine(touched, batch), epoch)
+        fs = self.ledger._fs()
+        fs.mkdirs(self.ledger._path("_ledger"))
+        fs.create(self.ledger._path(f"_ledger/{epoch}-{batch_id}")).close()
+        self.log.maybe_compact(epoch, self.compact_every)
+        return True
