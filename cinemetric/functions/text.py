@@ -18,9 +18,11 @@ INTEGER = r"^[+-]?[0-9]+$"
 # A decimal such as '4', '4.0', '.5' or '3.5e0'.
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# One CSV field, preceded by the start of the line or by a comma: either a quoted
-# span with "" escapes, or a run without commas or quotes.
-_CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field with the comma before it: either a quoted span with "" escapes,
+# or a run without commas or quotes. Matched over the line with a comma put in
+# front, so every field's match is at least one character long and an empty
+# field (even the first) is never skipped.
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
 
 def _col(c) -> Column:
@@ -43,7 +45,7 @@ def csv_fields(c) -> Column:
     Commas inside quoted spans do not split. Fields keep their quotes; see
     ``unquote``. An empty line gives one empty field, like any CSV reader.
     """
-    return F.regexp_extract_all(_col(c), F.lit(_CSV_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), _col(c)), F.lit(_CSV_FIELD), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -91,7 +91,7 @@ FROM t GROUP BY genre
 # fields, routed by their count.
 TAG_RELEVANCE_FROM_FILES_SQL = """
 WITH g AS (SELECT list_transform(
-                    regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+                    regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
                     lambda f: CASE WHEN f = '' THEN NULL
                               WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                               THEN replace(f[2:length(f) - 1], '""', '"')

@@ -20,7 +20,7 @@ INGEST_STATUS_SQL = """
 WITH f AS (SELECT line_id, line,
                   regexp_replace(split_part(file, '/', -1), '\\.csv$', '') AS kind,
                   list_transform(
-                    regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,"]*)', 1),
+                    regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
                     lambda x: CASE WHEN x = '' THEN NULL
                               WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                               THEN replace(x[2:length(x) - 1], '""', '"')

@@ -73,3 +73,10 @@ def test_user_tag_gap_excludes_dictionary_names(spark):
     names = spark.createDataFrame([(1, "TWIST"), (2, None)], "tag_id long, tag string")
     got = sorted(tuple(r) for r in user_tag_genome_gap(tags, names).collect())
     assert got == [("dark comedy", 2, 2)]
+
+
+def test_csv_values_keep_leading_empty_fields(spark):
+    rows = [",", ",5,0.5", ",,", '"",x', "a"]
+    df = spark.createDataFrame([(r,) for r in rows], "line string")
+    got = [r.f for r in df.select(csv_values("line").alias("f")).collect()]
+    assert got == [[None, None], [None, "5", "0.5"], [None, None, None], ["", "x"], ["a"]]
