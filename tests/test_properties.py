@@ -11,6 +11,9 @@ from hypothesis import strategies as st
 
 from cinemetric.functions.genres import genre_set, job_genre_tokens
 from cinemetric.functions.text import csv_values
+from cinemetric.operators.sessions import sessionize
+from cinemetric.operators.windows import movie_running_average
+from cinemetric.schemas import RATINGS
 
 GENRE_TEXT = st.one_of(st.none(), st.text(alphabet="ab|D ", max_size=12))
 FIELD = st.text(alphabet='ab ,"x', max_size=6)
@@ -54,3 +57,41 @@ def test_csv_fields_round_trip(spark, rows):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
     got = [r.f for r in df.select(csv_values("line").alias("f")).collect()]
     assert got == [[v if v != "" else None for v in r] for r in rows]
+
+
+EVENTS = st.lists(st.tuples(st.integers(1, 3), st.integers(1, 4), st.integers(0, 20000)),
+                  min_size=1, max_size=40)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(EVENTS)
+def test_sessions_match_python(spark, events):
+    rows = [(u, m, 3.0, ts) for u, m, ts in events]
+    got = sorted(tuple(r) for r in sessionize(spark.createDataFrame(rows, RATINGS),
+                                              gap=1800, bucket_seconds=3600).collect())
+    want = []
+    for user in {u for u, _, _ in events}:
+        items = sorted((ts, m) for u, m, ts in events if u == user)
+        run = [items[0]]
+        for ts, m in items[1:]:
+            if ts - run[-1][0] < 1800:
+                run.append((ts, m))
+            else:
+                want.append((user, run[0][0], run[-1][0] + 1800, len(run), len({x for _, x in run})))
+                run = [(ts, m)]
+        want.append((user, run[0][0], run[-1][0] + 1800, len(run), len({x for _, x in run})))
+    assert got == sorted(want)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(EVENTS)
+def test_running_average_matches_python(spark, events):
+    rows = [(u, m, float(1 + (u * m + ts) % 5), ts) for u, m, ts in events]
+    got = sorted((r.movie_id, r.ts, r.rating, r.running_n, round(r.running_avg, 9))
+                 for r in movie_running_average(spark.createDataFrame(rows, RATINGS),
+                                                bucket_seconds=5000).collect())
+    want = []
+    for _, m, rating, ts in rows:
+        prior = [x[2] for x in rows if x[1] == m and x[3] <= ts]
+        want.append((m, ts, rating, len(prior), round(sum(prior) / len(prior), 9)))
+    assert got == sorted(want)
