@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -14,6 +15,7 @@ from cinemetric.functions.text import csv_values
 from cinemetric.operators.sessions import sessionize
 from cinemetric.operators.windows import movie_running_average
 from cinemetric.schemas import RATINGS
+from cinemetric.sources.ingest import classify_lines
 
 GENRE_TEXT = st.one_of(st.none(), st.text(alphabet="ab|D ", max_size=12))
 FIELD = st.text(alphabet='ab ,"x', max_size=6)
@@ -95,3 +97,35 @@ def test_running_average_matches_python(spark, events):
         prior = [x[2] for x in rows if x[1] == m and x[3] <= ts]
         want.append((m, ts, rating, len(prior), round(sum(prior) / len(prior), 9)))
     assert got == sorted(want)
+
+
+RATING_FIELD = st.sampled_from(["1", "42", "-3", "4.5", "4", ".5", "x", "", "1e3", " 2", "NaN"])
+
+
+def _python_status(line):
+    if line.strip() == "":
+        return "blank"
+    fields = next(csv.reader([line]))
+    values = [f if f != "" else None for f in fields]
+    if values and values[0] is not None and values[0].lower() == "userid":
+        return "header"
+
+    def integer(v):
+        return v is not None and re.fullmatch(r"[+-]?[0-9]+", v) is not None
+
+    def decimal(v):
+        return v is not None and re.fullmatch(
+            r"[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?", v) is not None
+    ok = (len(values) == 4 and integer(values[0]) and integer(values[1])
+          and integer(values[3]) and decimal(values[2]))
+    return "loaded" if ok else "rejected"
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.lists(RATING_FIELD, min_size=1, max_size=5), min_size=1, max_size=25))
+def test_rating_line_status_matches_python(spark, rows):
+    lines = [",".join(r) for r in rows] + ["userId,movieId,rating,timestamp", "   "]
+    raw = spark.createDataFrame([(i, "d/ratings.csv", i + 1, x) for i, x in enumerate(lines)],
+                                "line_id long, file string, line_no long, line string")
+    got = [r.status for r in classify_lines(raw).orderBy("line_id").collect()]
+    assert got == [_python_status(x) for x in lines]
