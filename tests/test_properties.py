@@ -15,6 +15,7 @@ from cinemetric.functions.text import csv_values
 from cinemetric.operators.sessions import sessionize
 from cinemetric.operators.windows import movie_running_average
 from cinemetric.schemas import RATINGS
+from cinemetric.sources.delimited import split_genome_lines
 from cinemetric.sources.ingest import classify_lines
 
 GENRE_TEXT = st.one_of(st.none(), st.text(alphabet="ab|D ", max_size=12))
@@ -129,3 +130,24 @@ def test_rating_line_status_matches_python(spark, rows):
                                 "line_id long, file string, line_no long, line string")
     got = [r.status for r in classify_lines(raw).orderBy("line_id").collect()]
     assert got == [_python_status(x) for x in lines]
+
+
+GENOME_FIELD = st.sampled_from(["1", "7", "x9", "", "0.5", ".5", "-0.5", "2.5E-4", "NaN",
+                                "a b", "slow, quiet", 'say "hi"', "tagId"])
+
+
+@settings(max_examples=20, deadline=None, suppress_health_check=[HealthCheck.too_slow])
+@given(st.lists(st.lists(GENOME_FIELD, min_size=1, max_size=4), min_size=1, max_size=25))
+def test_genome_routing_matches_python(spark, rows):
+    lines = [_csv_line(r) for r in rows]
+    tags, scores = split_genome_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
+    want_tags, want_scores = [], []
+    for r in rows:
+        values = [v if v != "" else None for v in r]
+        if len(values) == 2 and values[0] and re.fullmatch(r"[0-9]+", values[0]):
+            want_tags.append((int(values[0]), values[1]))
+        if (len(values) == 3 and values[1] and re.fullmatch(r"[0-9]+", values[1]) and values[2]
+                and re.fullmatch(r"[0-9]+([.][0-9]*)?([eE][+-]?[0-9]+)?", values[2])):
+            want_scores.append((int(values[1]), float(values[2])))
+    assert sorted(tuple(r) for r in tags.collect()) == sorted(want_tags)
+    assert sorted(tuple(r) for r in scores.collect()) == sorted(want_scores)
