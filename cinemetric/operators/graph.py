@@ -1,8 +1,10 @@
 """Graph jobs over the user-movie rating graph.
 
 * Connected components by min-label propagation on the bipartite graph: movies
-  send labels to their users, users to their movies, until no label changes.
-  Each round is two joins and two aggregations over the distinct edges.
+  send labels to their users, users to their movies, until no label changes;
+  each movie also jumps to its label's label, so long chains shrink fast.
+  Each round is two joins and two aggregations over the distinct edges plus
+  one join of the per-movie label table with itself.
 * PageRank on the weighted co-rating graph without materialising it. With R
   the binary user x movie matrix, the co-rating weights are C = R^T R minus its
   diagonal (n, each movie's distinct raters), so C y = R^T (R y) - n * y: two
@@ -40,6 +42,11 @@ def user_movie_components(ratings: DataFrame, max_rounds: int = 100) -> DataFram
         step = labels.join(moved, "movie_id", "left") \
             .select("movie_id", F.least("label", F.coalesce("new", "label")).alias("label"),
                     (F.coalesce("new", "label") < F.col("label")).alias("changed"))
+        # Pointer jumping: a movie also takes its label's own label, which
+        # halves long label chains each round (labels are movie ids).
+        hop = step.select(F.col("movie_id").alias("target"), F.col("label").alias("hop"))
+        step = step.join(hop, step["label"] == hop["target"], "left").select(
+            "movie_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "changed")
         step = materialize(step, "labels")
         labels = step.select("movie_id", "label")
         if step.filter("changed").limit(1).count() == 0:

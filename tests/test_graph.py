@@ -73,3 +73,12 @@ def test_pagerank_matches_dense_power_iteration(spark):
     for m, score in want.items():
         assert abs(got[m] - score) <= 1e-3 * score
     assert abs(sum(got.values()) - 1.0) < 1e-9
+
+
+def test_components_on_a_long_chain(spark):
+    # A chain: user u rates movies 100 - u and 99 - u, one component of 41 movies.
+    pairs = [(u, m) for u in range(40) for m in (100 - u, 99 - u)]
+    got = {r.movie_id: (r.component_id, r.n_movies, r.n_users)
+           for r in user_movie_components(_ratings(spark, pairs)).collect()}
+    assert got == _brute_components(pairs)
+    assert set(got.values()) == {(60, 41, 40)}
