@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from cinemetric.operators.approx import (approx_distinct_raters_per_movie,
+from cinemetric.operators.approx import (approx_distinct_by, approx_distinct_raters_per_movie,
                                          approx_distinct_users_per_day,
                                          approx_heavy_hitter_movies,
                                          approx_rating_quantiles_per_genre)
@@ -76,3 +76,11 @@ def test_quantiles_within_rank_error(spark, sf_dir, ratings):
 
 def test_sf_dir_exists(sf_dir):
     assert os.path.isdir(sf_dir)
+
+
+def test_distinct_small_groups_exact_large_within_bound(spark):
+    rows = [(1, u % 10) for u in range(300)] + [(2, u) for u in range(5000)] + [(2, 7)] * 50
+    df = spark.createDataFrame(rows, "g long, v long")
+    got = {r.g: r.n_approx for r in approx_distinct_by(df, ["g"], "v").collect()}
+    assert got[1] == 10
+    assert abs(got[2] - 5000) <= 0.05 * 5000
