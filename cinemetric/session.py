@@ -74,8 +74,25 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the shared root and read it back.
 
     Cuts the lineage (a lost executor recomputes from the written table, not
-    from the start of the job) and gives the optimizer the real size.
+    from the start of the job) and gives the optimizer the real size. Call
+    ``discard`` once nothing reads the table any more.
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.materialized_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the folders that ``materialize`` made for these tables.
+
+    Only frames returned by ``materialize`` itself carry a folder; any other
+    frame is left alone, so no input or result folder can be removed.
+    """
+    for table in tables:
+        path = table.__dict__.pop("materialized_path", None)
+        if path:
+            spark = table.sparkSession
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
