@@ -12,9 +12,7 @@ trees and calibration are fitted on separate rows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -81,18 +79,14 @@ def learn_lexicon(rows: DataFrame, least: int = 3, ratio: float = 8.0, most: int
 
 
 def with_features(docs: DataFrame, lexicon: frozenset[str], beginnings: frozenset[str]) -> DataFrame:
-    """``docs`` without its text, with one double column for each feature."""
-    rest = [c for c in docs.columns if c != "text"]
+    """``docs`` with one double column for each feature of its text."""
+    @F.pandas_udf("array<double>")
+    def dense(texts: pd.Series) -> pd.Series:
+        return pd.Series([features(text, lexicon, beginnings) for text in texts])
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = np.array([features(text, lexicon, beginnings) for text in batch["text"]], float)
-            yield pd.concat([batch[rest].reset_index(drop=True),
-                             pd.DataFrame(values.reshape(-1, len(FEATURES)), columns=FEATURES)], axis=1)
-
-    kinds = dict(docs.dtypes)
-    return docs.select(*rest, "text").mapInPandas(run, ", ".join(
-        [*(f"`{c}` {kinds[c]}" for c in rest), *(f"{name} double" for name in FEATURES)]))
+    # Marked as non-deterministic so that a later filter does not compute it twice.
+    return docs.withColumn("_features", dense.asNondeterministic()("text")).select(
+        *[F.col(f"`{c}`") for c in docs.columns], *[F.col("_features")[k].alias(name) for k, name in enumerate(FEATURES)])
 
 
 class ToxicityModel:
@@ -109,12 +103,16 @@ class ToxicityModel:
         return self.trees.transform(assembled).withColumn("margin", vector_to_array("rawPrediction")[1])
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """doc_id, score (0 to 1) for every row of ``docs`` (doc_id, text)."""
-        rows = with_features(docs.select("doc_id", "text"), self.lexicon, self.beginnings)
+        """``docs`` with a score from 0 to 1 for its text; such a column is replaced."""
+        columns = [c for c in docs.columns if c != "score"]
+        packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), "text")
         if self.trees is None:
-            return rows.select("doc_id", F.lit(float(self.share)).alias("score"))
-        return self.calibration.transform(self.margin(rows)).select(
-            "doc_id", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "prediction")).alias("score"))
+            scored = packed.withColumn("score", F.lit(float(self.share)))
+        else:
+            rows = with_features(packed, self.lexicon, self.beginnings)
+            scored = self.calibration.transform(self.margin(rows)) \
+                .withColumn("score", F.least(F.lit(1.0), F.greatest(F.lit(0.0), "prediction")))
+        return scored.select("_row.*", "score")
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> ToxicityModel:
@@ -130,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_rows: int = 20_000) -> Toxicity
         .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(6)))
     rows = materialize(rows, "toxicity-rows")
     lexicon, beginnings = learn_lexicon(rows.filter("part < 3"))
-    dense = materialize(with_features(rows.filter("part >= 3"), lexicon, beginnings), "toxicity-features").coalesce(4).cache()
+    dense = materialize(with_features(rows.filter("part >= 3"), lexicon, beginnings).drop("text"), "toxicity-features").coalesce(4).cache()
     trees_rows, check_rows = dense.filter("part < 5"), dense.filter("part = 5")
     counts = {(r["last"], r["toxic"]) for r in dense.select((F.col("part") == 5).alias("last"), "toxic").distinct().collect()}
     if len(counts) < 4:
@@ -155,6 +153,6 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """doc_id, held_out, score, predicted for every document; a score of 0.7 or more is toxic."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    scores = fit(docs, labels.filter(~held_out())).score(docs)
+    scores = fit(docs, labels.filter(~held_out())).score(docs.select("doc_id", "text"))
     return scores.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
