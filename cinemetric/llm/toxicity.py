@@ -32,7 +32,8 @@ SECOND_PERSON = frozenset("you your yours yourself ur u du dich dir dein deine d
 DISGUISES = str.maketrans({"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i",
                            "*": "", ".": "", "-": "", "_": ""})
 WORD = re.compile(r"\w+")
-DISGUISED = re.compile(r"\w*(?:[a-z][0-9@$!*._-]+[a-z]|[0-9@$!]+[a-z])[\w@$!*.-]*")
+#: Signs around a word that do not disguise it.
+AROUND = ".,;:!?\"'()[]*-_"
 BEGINNING = 4
 
 
@@ -47,8 +48,8 @@ def features(text: str | None, lexicon: frozenset[str], beginnings: frozenset[st
     words = WORD.findall(lower)
     hits = [k for k, word in enumerate(words) if word in lexicon]
     started = sum(word[:BEGINNING] in beginnings for word in words)
-    disguised = sum(plain in lexicon and plain != word for word in DISGUISED.findall(lower)
-                    for plain in [word.translate(DISGUISES)])
+    signed = [word.strip(AROUND) for word in lower.split() if not word.isalpha()]
+    disguised = sum(not word.isalpha() and word.translate(DISGUISES) in lexicon for word in signed)
     addressed = sum(not SECOND_PERSON.isdisjoint(words[max(0, k - 4):k + 5]) for k in hits)
     n, chars = max(1, len(words)), max(1, len(text))
     capitals = len(text) - len(re.sub("[A-ZÀ-ÖØ-Þ]+", "", text))
