@@ -39,21 +39,22 @@ def statistics(docs: DataFrame) -> DataFrame:
     or more. The windows' hashes are packed with their positions into one number each and
     sorted, so repeats are neighbours and a long text costs little more than its length.
     """
-    others = [c for c in docs.columns if c not in ("text", "words", "bits", "packed", "again")]
+    others = [c for c in docs.columns if c not in ("text", "words", "packed", "again", "lines")]
     text = F.coalesce(F.col("text"), F.lit(""))
     words = docs.select(*others, text.alias("text"), F.expr(
         r"filter(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), w -> w <> '')").alias("words"))
+    # Binding the number of position bits to a lambda's variable computes it once for a text.
     packed = words.select(
         *others, "text", F.size("words").alias("n_words"), F.expr(
-            """sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
-               shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), length(bin(size(words)))) | i))""").alias("packed"))
-    # Neighbours with the same hash; their positions are the low bits.
-    again = packed.select(*others, "text", "n_words", F.expr("length(bin(n_words))").alias("bits"), F.expr(
-        """filter(zip_with(slice(packed, 1, greatest(size(packed) - 1, 0)), slice(packed, 2, greatest(size(packed) - 1, 0)),
-           (a, b) -> if(shiftrightunsigned(a, length(bin(n_words))) = shiftrightunsigned(b, length(bin(n_words))),
-                        struct(a, b), null)), x -> x is not null)""").alias("again"))
-    places = again.select(*others, "text", "n_words", F.expr(
-        """sort_array(transform(array_union(again.a, again.b), x -> x & (shiftleft(1L, bits) - 1)))""").alias("again"))
+            """transform(array(length(bin(size(words)))), bits -> sort_array(
+                 transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
+                   shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), bits) | i)))[0]""").alias("packed"))
+    # Neighbours with the same hash are repeats; their positions are the low bits.
+    places = packed.select(*others, "text", "n_words", F.expr(
+        """transform(array(length(bin(n_words))), bits -> sort_array(transform(
+             filter(packed, (x, i) -> shiftrightunsigned(x, bits) <=> shiftrightunsigned(get(packed, i + 1), bits)
+                    or shiftrightunsigned(x, bits) <=> shiftrightunsigned(get(packed, i - 1), bits)),
+             x -> x & (shiftleft(1L, bits) - 1))))[0]""").alias("again"))
     lines = F.expr(r"filter(split(text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')")
     lined = places.select("*", lines.alias("lines"))
     return lined.select(
