@@ -18,11 +18,13 @@ INTEGER = r"^[+-]?[0-9]+$"
 # A decimal such as '4', '4.0', '.5' or '3.5e0'.
 DECIMAL = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
-# One CSV field with the comma before it: either a quoted span with "" escapes,
-# or a run without commas or quotes. Matched over the line with a comma put in
+# One CSV field with the comma before it: any mix of quoted spans and other text
+# without commas ("" inside quotes reads as two spans that touch). A quote that is
+# never closed protects the rest of the line. The possessive repeats match in a
+# loop, so a field may be of any length. Matched over the line with a comma put in
 # front, so every field's match is at least one character long and an empty
 # field (even the first) is never skipped.
-_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+_CSV_FIELD = r',((?:[^,"]|"[^"]*+(?:"|$))*+)'
 
 
 def _col(c) -> Column:

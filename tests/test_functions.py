@@ -80,3 +80,13 @@ def test_csv_values_keep_leading_empty_fields(spark):
     df = spark.createDataFrame([(r,) for r in rows], "line string")
     got = [r.f for r in df.select(csv_values("line").alias("f")).collect()]
     assert got == [[None, None], [None, "5", "0.5"], [None, None, None], ["", "x"], ["a"]]
+
+
+def test_csv_fields_by_hand(spark):
+    from cinemetric.functions.text import csv_values
+    long = "x, " * 40_000
+    cases = {'5,say "hi, you" now': ["5", 'say "hi, you" now'], '"a"b,c': ['"a"b', "c"],
+             f'1,"{long}",z': ["1", long, "z"], '1,"say ""yes, no""",': ["1", 'say "yes, no"', None],
+             '7,"never closed, at all': ["7", '"never closed, at all'], ",": [None, None]}
+    rows = spark.createDataFrame([(line,) for line in cases], "line string")
+    assert {r.line: r.v for r in rows.select("line", csv_values("line").alias("v")).collect()} == cases
