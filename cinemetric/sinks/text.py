@@ -14,9 +14,7 @@ only sensible for small results.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.functions.text import double_text
@@ -92,16 +90,17 @@ def sink_tag_tsv(df: DataFrame, path: str, single_file: bool = False) -> None:
     _write_lines(lines, path, single_file)
 
 
-def _same_folder(a: str, b: str) -> bool:
-    def norm(p: str) -> str:
-        p = p[len("file:"):] if p.startswith("file:") else p
-        return os.path.normpath(p)
-    return norm(a) == norm(b)
+def _qualified(path: str) -> str:
+    """The full form of a path, whether given as relative, absolute or with a scheme."""
+    spark = SparkSession.active()
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.resolvePath(target).toString() if files.exists(target) else files.makeQualified(target).toString()
 
 
 def refuse_same_folder(in_dir: str, out_dir: str) -> None:
     """A sample written over its own input would destroy the input."""
-    if _same_folder(in_dir, out_dir):
+    if _qualified(in_dir) == _qualified(out_dir):
         raise ValueError(f"output folder {out_dir!r} is the input folder")
 
 

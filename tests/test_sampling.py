@@ -108,7 +108,7 @@ def test_line_sample_headerless_and_consistent(spark, tmp_out):
     assert again.count() == len(movies)
 
 
-def test_output_folder_equal_to_input_refused():
+def test_output_folder_equal_to_input_refused(spark):
     with pytest.raises(ValueError):
         refuse_same_folder("/data/in", "/data/in/")
 
@@ -127,3 +127,15 @@ def test_written_samples_keep_input_schemas(spark, tmp_out):
                                in_dir=os.path.join(tmp_out, "in"), movie_fraction=0.5)
     for name, path in paths.items():
         assert spark.read.parquet(path).schema == tables[name].schema
+
+
+def test_every_form_of_the_input_folder_is_refused(spark, tmp_out):
+    import os
+    kept = os.path.join(tmp_out, "movies.csv")
+    with open(kept, "w") as out:
+        out.write("1,A,Drama\n")
+    for form in (os.path.relpath(tmp_out), tmp_out + "/", f"file:{tmp_out}", f"file://{tmp_out}/../{os.path.basename(tmp_out)}"):
+        with pytest.raises(ValueError):
+            refuse_same_folder(tmp_out, form)
+    assert os.path.exists(kept)
+    refuse_same_folder(tmp_out, tmp_out + "-other")
