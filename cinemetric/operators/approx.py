@@ -1,11 +1,9 @@
 """Bounded-memory estimates: distinct counts, quantiles and heavy hitters.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, so a 5% error bound is five standard errors.
-  Below ``EXACT_BELOW`` estimated values a single register collision would
-  already cost more than 5%, so those groups are counted exactly from their
-  distinct (group, value) pairs, a set bounded by ``EXACT_BELOW`` per group.
-* Quantiles use Spark's mergeable percentile sketch with a rank error of 1/10000.
+* Distinct counts use one HyperLogLog sketch per group with 2^14 registers, about
+  0.8% relative standard deviation. Sketches of small groups list their values, so
+  one scan and one path serve groups of any size.
+* Quantiles are read off the counts of each rating value, a handful per genre.
 * Heavy hitters use a Misra-Gries summary of k counters per partition, built
   over Arrow batches and merged by summation: every estimate undercounts by at
   most N / (k + 1), independent of how skewed the keys are.
@@ -15,52 +13,48 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.dates import utc_day
 from cinemetric.operators.activity import movie_genre_sets
 
-DISTINCT_RSD = 0.01
-EXACT_BELOW = 1000
-QUANTILE_ACCURACY = 10000
+LOG2_REGISTERS = 14
 
 
-def approx_distinct_by(df: DataFrame, keys: list[str], value: str, rsd: float = DISTINCT_RSD,
-                       exact_below: int = EXACT_BELOW, extra=()) -> DataFrame:
-    """keys..., n_approx (and ``extra`` aggregates): distinct ``value`` count per
-    group, HyperLogLog++ for large groups and exact for small ones."""
-    sketch = df.groupBy(*keys).agg(
-        F.approx_count_distinct(value, rsd).cast("bigint").alias("n_approx"), *extra)
-    small = sketch.filter(F.col("n_approx") < exact_below).select(*keys)
-    exact = df.select(*keys, value).join(small, keys, "left_semi").distinct() \
-        .groupBy(*keys).agg(F.count(F.lit(1)).alias("n_exact"))
-    return sketch.join(exact, keys, "left").withColumn(
-        "n_approx", F.coalesce("n_exact", "n_approx")).drop("n_exact")
+def approx_distinct_by(df: DataFrame, keys: list[str], value: str, log2_registers: int = LOG2_REGISTERS,
+                       extra=()) -> DataFrame:
+    """keys..., n_approx (and ``extra`` aggregates): estimated distinct ``value`` count per group."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_registers))
+    return df.groupBy(*keys).agg(sketch.cast("bigint").alias("n_approx"), *extra)
 
 
-def approx_distinct_raters_per_movie(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_raters_per_movie(ratings: DataFrame) -> DataFrame:
     """movie_id, n_users_approx: estimated distinct raters of each movie."""
-    return approx_distinct_by(ratings, ["movie_id"], "user_id", rsd) \
+    return approx_distinct_by(ratings, ["movie_id"], "user_id") \
         .select("movie_id", F.col("n_approx").alias("n_users_approx"))
 
 
-def approx_distinct_users_per_day(ratings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_users_per_day(ratings: DataFrame) -> DataFrame:
     """day, n_users_approx, n_ratings: estimated distinct raters per UTC day and
     the exact row count."""
     days = ratings.select(utc_day("ts").alias("day"), "user_id")
-    return approx_distinct_by(days, ["day"], "user_id", rsd,
-                              extra=[F.count(F.lit(1)).alias("n_ratings")]) \
+    return approx_distinct_by(days, ["day"], "user_id", extra=[F.count(F.lit(1)).alias("n_ratings")]) \
         .select("day", F.col("n_approx").alias("n_users_approx"), "n_ratings")
 
 
-def approx_rating_quantiles_per_genre(movies: DataFrame, ratings: DataFrame,
-                                      accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
-    """genre, n_ratings, p50, p90 over the ratings of each genre's movies."""
-    joined = ratings.select("movie_id", "rating").join(movie_genre_sets(movies), "movie_id")
-    q = F.percentile_approx("rating", [0.5, 0.9], accuracy)
-    return joined.groupBy("genre").agg(F.count(F.lit(1)).alias("n_ratings"), q.alias("q")) \
-        .select("genre", "n_ratings", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+def approx_rating_quantiles_per_genre(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """genre, n_ratings, p50, p90 over the ratings of each genre's movies.
+
+    Ratings shrink to one row per movie and star value before they meet the genres.
+    """
+    values = ratings.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n")) \
+        .join(movie_genre_sets(movies), "movie_id").groupBy("genre", "rating").agg(F.sum("n").alias("n"))
+    genre = Window.partitionBy("genre")
+    ranked = values.select("genre", "rating", "n", F.sum("n").over(genre).alias("all"),
+                           F.sum("n").over(genre.orderBy("rating")).alias("upto"))
+    at = lambda share: F.min(F.when(F.col("upto") >= F.ceil(F.col("all") * share), F.col("rating")))
+    return ranked.groupBy("genre").agg(F.sum("n").alias("n_ratings"), at(0.5).alias("p50"), at(0.9).alias("p90"))
 
 
 def _misra_gries(key: str, k: int):

@@ -24,11 +24,11 @@ def duplicate_rating_rows(ratings: DataFrame) -> DataFrame:
 def orphan_ratings_report(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """movie_id, n_ratings, n_users, avg_rating, first_ts, last_ts for movies that
     are rated but absent from the catalogue."""
-    orphans = ratings.join(movies.select("movie_id"), "movie_id", "left_anti")
-    per_user = orphans.groupBy("movie_id", "user_id").agg(
+    # Reduced first: a movie with very many ratings must not meet the join as raw rows.
+    per_user = ratings.groupBy("movie_id", "user_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"),
         F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    return per_user.groupBy("movie_id").agg(
+    return per_user.join(movies.select("movie_id"), "movie_id", "left_anti").groupBy("movie_id").agg(
         F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_users"),
         (F.sum("s") / F.sum("n")).alias("avg_rating"),
         F.min("lo").alias("first_ts"), F.max("hi").alias("last_ts"))
@@ -36,7 +36,7 @@ def orphan_ratings_report(movies: DataFrame, ratings: DataFrame) -> DataFrame:
 
 def unrated_movies(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """movie_id, title, genres of catalogue movies without any rating."""
-    unrated = movies.join(ratings.select("movie_id"), "movie_id", "left_anti")
+    unrated = movies.join(ratings.select("movie_id").distinct(), "movie_id", "left_anti")
     return unrated.groupBy("movie_id").agg(F.max("title").alias("title"),
                                            F.max("genres").alias("genres"))
 
@@ -54,6 +54,7 @@ def validate_ratings_table(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     # Distinct pairs are taken from the distinct rows, which the plan computes
     # once (the exchange is reused), so the ratings are de-duplicated once.
     distinct_rows = ratings.select(*RATING_COLUMNS).distinct()
+    rated = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"))
     parts = [
         rows.select(F.lit("rows").alias("k"), "v"),
         rows.select(F.lit("off_scale").alias("k"), F.coalesce("off", F.lit(0)).alias("v")),
@@ -61,9 +62,9 @@ def validate_ratings_table(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .select(F.lit("distinct_rows").alias("k"), "v"),
         distinct_rows.select("user_id", "movie_id").distinct().agg(F.count(F.lit(1)).alias("v"))
         .select(F.lit("distinct_pairs").alias("k"), "v"),
-        ratings.join(known, "movie_id", "left_anti").agg(F.count(F.lit(1)).alias("v"))
+        rated.join(known, "movie_id", "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("v"))
         .select(F.lit("unknown_movie").alias("k"), "v"),
-        known.join(ratings.select("movie_id"), "movie_id", "left_anti")
+        known.join(rated, "movie_id", "left_anti")
         .agg(F.count(F.lit(1)).alias("v")).select(F.lit("unrated_movie").alias("k"), "v"),
     ]
     names = ["rows", "off_scale", "distinct_rows", "distinct_pairs", "unknown_movie",
