@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetric.session import materialize
+from cinemetric.session import discard, materialize
 
 
 def distinct_edges(ratings: DataFrame) -> DataFrame:
@@ -29,14 +29,15 @@ def distinct_edges(ratings: DataFrame) -> DataFrame:
     return materialize(ratings.select("user_id", "movie_id").distinct(), "edges")
 
 
-def user_movie_components(ratings: DataFrame, max_rounds: int = 100) -> DataFrame:
+def user_movie_components(ratings: DataFrame) -> DataFrame:
     """movie_id, component_id, n_movies, n_users: each rated movie's connected
     component, labelled by its smallest movie id."""
     edges = distinct_edges(ratings)
     labels = edges.select("movie_id").distinct().select("movie_id",
                                                         F.col("movie_id").alias("label"))
     labels = materialize(labels, "labels")
-    for _ in range(max_rounds):
+    written = [labels]
+    while True:
         users = edges.join(labels, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
         moved = edges.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("new"))
         step = labels.join(moved, "movie_id", "left") \
@@ -48,11 +49,10 @@ def user_movie_components(ratings: DataFrame, max_rounds: int = 100) -> DataFram
         step = step.join(hop, step["label"] == hop["target"], "left").select(
             "movie_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "changed")
         step = materialize(step, "labels")
-        labels = step.select("movie_id", "label")
+        discard(*written)
+        written, labels = [step], step.select("movie_id", "label")
         if step.filter("changed").limit(1).count() == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     users = edges.join(labels, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
     n_users = users.groupBy("label").agg(F.count(F.lit(1)).alias("n_users"))
     n_movies = labels.groupBy("label").agg(F.count(F.lit(1)).alias("n_movies"))
@@ -69,7 +69,7 @@ def _corating_product(edges: DataFrame, y: DataFrame, n_raters: DataFrame) -> Da
 
 
 def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
-                            rel_error: float = 1e-4, max_rounds: int = 500) -> DataFrame:
+                            rel_error: float = 1e-4) -> DataFrame:
     """movie_id, score: PageRank of each rated movie in the co-rating graph, the
     weight of A-B being the number of distinct users who rated both.
 
@@ -94,7 +94,8 @@ def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
     rank = movies.select("movie_id", "w", start.alias("r"))
     dangling = rank.agg(F.sum(F.when(F.col("w") == 0, F.col("r")))).first()[0] or 0.0
     tol = rel_error * base * (1.0 - damping) / damping
-    for _ in range(max_rounds):
+    written: list[DataFrame] = []
+    while True:
         y = rank.filter(F.col("w") > 0).select("movie_id", (F.col("r") / F.col("w")).alias("y"))
         cy = _corating_product(edges, y, n_raters)
         new = rank.join(cy, "movie_id", "left").select(
@@ -102,6 +103,8 @@ def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
             (F.lit(base) + F.lit(damping) * (F.coalesce("cy", F.lit(0.0))
                                              + F.lit(dangling / n_movies))).alias("r"))
         new = materialize(new, "ranks")
+        discard(*written)
+        written = [new]
         summary = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
                           F.sum(F.when(F.col("w") == 0, F.col("r"))).alias("dangling")).first()
         rank = new.select("movie_id", "w", "r")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinemetric.operators.tags import join_scores_tags, concat_tag_names, tag_relevance_sum
 from cinemetric.plans.genre_job import run_genre_job
 from cinemetric.plans.tag_job import TAG_RESULT_DIR
-from cinemetric.session import fresh_dir
+from cinemetric.session import fresh_dir, materialize
 from cinemetric.sinks.text import sink_tag_tsv
 from cinemetric.sources.delimited import (lines_of_files, movie_lines, parse_movie_lines,
                                           parse_rating_lines, rating_lines, read_lines,
@@ -45,7 +45,7 @@ def run_genre_job_on_files(spark: SparkSession, movie_paths, rating_paths,
 def run_tag_job_on_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """Tag job over genome-tags.csv and genome-scores.csv files read as one input."""
     tags, scores = split_genome_lines(read_lines(spark, paths))
-    result = join_scores_tags(tag_relevance_sum(scores), concat_tag_names(tags))
+    result = materialize(join_scores_tags(tag_relevance_sum(scores), concat_tag_names(tags)), "tag-totals")
     sink_tag_tsv(result, f"{out_dir}/{TAG_RESULT_DIR}")
     return result
 
@@ -61,7 +61,7 @@ def genre_ratings_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def tag_relevance_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag job over the delivered tag and score lines; the tab-separated result is
     written to a fresh folder and returned."""
-    result = tag_result_from_lines(read_table(spark, data_dir, "raw_lines"))
+    result = materialize(tag_result_from_lines(read_table(spark, data_dir, "raw_lines")), "tag-totals")
     sink_tag_tsv(result, f"{fresh_dir(spark, 'tag-files')}/{TAG_RESULT_DIR}")
     return result
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinemetric.operators.ordering import number_in_order, text_key
 from cinemetric.operators.tags import tag_relevance
-from cinemetric.session import fresh_dir
+from cinemetric.session import fresh_dir, materialize
 from cinemetric.sinks.text import sink_tag_tsv, tag_line
 from cinemetric.sources.tables import read_table
 
@@ -21,7 +21,7 @@ TAG_RESULT_DIR = "tags_genome"
 def run_tag_job(genome_tags: DataFrame, genome_scores: DataFrame, out_dir: str,
                 single_file: bool = False) -> DataFrame:
     """Compute and save the tag result; return it as a DataFrame."""
-    result = tag_relevance(genome_tags, genome_scores)
+    result = materialize(tag_relevance(genome_tags, genome_scores), "tag-totals")
     sink_tag_tsv(result, f"{out_dir}/{TAG_RESULT_DIR}", single_file)
     return result
 
