@@ -4,8 +4,8 @@ movie's year-over-year trend.
 A movie may hold a tenth of all ratings and a user a large share, so no window
 here is partitioned by movie or user alone over raw rows:
 
-* a user's mean is an aggregate joined back (adaptive execution splits a hot
-  user's join partition);
+* a user's mean is an aggregate, written out and joined back (adaptive execution
+  splits a hot user's join partition only next to a plain input);
 * a movie's running mean is split into (movie, 30-day bucket) windows; each
   bucket starts from the totals of the movie's earlier buckets, which come from
   a small per-bucket table. Equal timestamps fall in one bucket, so ties see
@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.dates import utc_year
+from cinemetric.session import materialize
 
 BUCKET_SECONDS = 30 * 86400
 
 
 def user_normalized_ratings(ratings: DataFrame) -> DataFrame:
     """Every rating with its user's mean rating and the rating centred on it."""
-    means = ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean"))
+    means = materialize(ratings.groupBy("user_id").agg(F.avg("rating").alias("user_mean")), "user-means")
     return ratings.join(means, "user_id").select(
         "user_id", "movie_id", "rating", "ts", "user_mean",
         (F.col("rating") - F.col("user_mean")).alias("centered"))
