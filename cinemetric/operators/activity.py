@@ -153,3 +153,10 @@ def rating_scale_drift(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy(utc_year("ts").alias("year")).agg(
         F.count(F.lit(1)).alias("n_ratings"), F.avg(half).alias("half_star_share"),
         F.avg("rating").alias("avg_rating"))
+
+
+def rating_value_histogram_by_year(ratings: DataFrame) -> DataFrame:
+    """year, rating, n_ratings, share: how often each star value occurs in a UTC year,
+    and its share of that year's ratings."""
+    counts = ratings.groupBy(utc_year("ts").cast("int").alias("year"), "rating").agg(F.count(F.lit(1)).alias("n_ratings"))
+    return counts.withColumn("share", F.col("n_ratings") / F.sum("n_ratings").over(Window.partitionBy("year")))

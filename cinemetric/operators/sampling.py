@@ -10,7 +10,7 @@ join shuffles, with skewed partitions split.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.draws import check_fraction, keyed_draw
@@ -78,3 +78,18 @@ def sample_dataset(tables: dict[str, DataFrame], movie_fraction: float = 0.001,
     scores = sample_children_thinned(tables["genome_scores"], tags, "tag_id", score_fraction,
                                      seed, ["movie_id", "tag_id"], "genome_scores")
     return {"movies": movies, "ratings": ratings, "genome_tags": tags, "genome_scores": scores}
+
+
+def cross_validation_folds(ratings: DataFrame, folds: int = 5, seed: int = 42) -> DataFrame:
+    """``ratings`` with a fold from 1 to ``folds`` for every row.
+
+    A user's distinct movies are dealt to the folds in turn, in the order of a keyed draw,
+    so their numbers differ by at most one between folds. All ratings of one movie by one
+    user share a fold. Rows and their order do not matter.
+    """
+    draw = F.substring(F.md5(F.concat_ws(":", F.lit(f"{seed}:folds"), "user_id", "movie_id").cast("binary")), 1, 8)
+    order = Window.partitionBy("_user").orderBy("_draw", "_movie")
+    dealt = ratings.select(F.col("user_id").alias("_user"), F.col("movie_id").alias("_movie"), draw.alias("_draw")) \
+        .distinct().withColumn("_k", F.row_number().over(order) + F.coalesce("_user", F.lit(0)))
+    return ratings.join(dealt, F.col("user_id").eqNullSafe(F.col("_user")) & F.col("movie_id").eqNullSafe(F.col("_movie"))) \
+        .select(*ratings.columns, (1 + F.pmod("_k", F.lit(folds))).cast("int").alias("fold"))

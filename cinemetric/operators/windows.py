@@ -6,10 +6,9 @@ here is partitioned by movie or user alone over raw rows:
 
 * a user's mean is an aggregate, written out and joined back (adaptive execution
   splits a hot user's join partition only next to a plain input);
-* a movie's running mean is split into (movie, 30-day bucket) windows; each
-  bucket starts from the totals of the movie's earlier buckets, which come from
-  a small per-bucket table. Equal timestamps fall in one bucket, so ties see
-  each other as the running definition requires;
+* a movie's ratings are first reduced to one row per second, so its (movie, 30-day
+  bucket) windows have a bounded length; each bucket starts from the totals of the
+  movie's earlier buckets, which come from a small per-bucket table;
 * a yearly trend windows over one row per (movie, year).
 """
 
@@ -35,23 +34,21 @@ def user_normalized_ratings(ratings: DataFrame) -> DataFrame:
 def movie_running_average(ratings: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """user_id, movie_id, ts, rating, running_n, running_avg: the movie's count
     and mean over its ratings with ts at or before the row's ts."""
-    rows = ratings.select("user_id", "movie_id", "ts", "rating",
-                          F.floor(F.col("ts") / bucket_seconds).alias("bucket"))
-    per_bucket = rows.groupBy("movie_id", "bucket").agg(F.count(F.lit(1)).alias("bn"),
-                                                        F.sum("rating").alias("bs"))
+    moments = ratings.groupBy("movie_id", "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")) \
+        .withColumn("bucket", F.floor(F.col("ts") / bucket_seconds))
     earlier = Window.partitionBy("movie_id").orderBy("bucket") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select("movie_id", "bucket",
-                                F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("on"),
-                                F.coalesce(F.sum("bs").over(earlier), F.lit(0.0)).alias("os"))
+    offsets = moments.groupBy("movie_id", "bucket").agg(F.sum("n").alias("bn"), F.sum("s").alias("bs")).select(
+        "movie_id", "bucket", F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("on"),
+        F.coalesce(F.sum("bs").over(earlier), F.lit(0.0)).alias("os"))
     upto = Window.partitionBy("movie_id", "bucket").orderBy("ts") \
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    local = rows.select("*", F.count(F.lit(1)).over(upto).alias("ln"),
-                        F.sum("rating").over(upto).alias("ls"))
-    joined = local.join(offsets, ["movie_id", "bucket"])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = moments.select("movie_id", "ts", "bucket", F.sum("n").over(upto).alias("ln"), F.sum("s").over(upto).alias("ls"))
     n = F.col("on") + F.col("ln")
-    return joined.select("user_id", "movie_id", "ts", "rating", n.cast("bigint").alias("running_n"),
-                         ((F.col("os") + F.col("ls")) / n).alias("running_avg"))
+    running = local.join(offsets, ["movie_id", "bucket"]).select(
+        "movie_id", "ts", n.cast("bigint").alias("running_n"), ((F.col("os") + F.col("ls")) / n).alias("running_avg"))
+    return ratings.join(running, ["movie_id", "ts"]).select(
+        "user_id", "movie_id", "ts", "rating", "running_n", "running_avg")
 
 
 def movie_yearly_trend(ratings: DataFrame) -> DataFrame:

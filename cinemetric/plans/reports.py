@@ -8,8 +8,9 @@ returned as read back from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinemetric.operators import activity, catalogue, genome, profile, quality, usertags, windows
+from cinemetric.operators import activity, catalogue, genome, profile, quality, sampling, usertags, windows
 from cinemetric.session import fresh_dir
 from cinemetric.sources.tables import read_table
 
@@ -183,6 +184,26 @@ def rating_scale_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.rating_scale_drift(*_t(spark, data_dir, "ratings"))
 
 
+def rating_value_histogram_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC year and star value: ratings and their share of the year."""
+    return activity.rating_value_histogram_by_year(*_t(spark, data_dir, "ratings"))
+
+
+def tag_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tag: how its relevance goes with the movies' mean ratings."""
+    return genome.tag_rating_correlation(*_t(spark, data_dir, "genome_scores", "ratings", "genome_tags"))
+
+
+def cross_validation_folds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ratings with their fold; a test and a training table is written for each of five folds."""
+    dealt = _written(sampling.cross_validation_folds(*_t(spark, data_dir, "ratings")), "folds")
+    root = fresh_dir(spark, "cross-validation")
+    for fold in range(1, 6):
+        dealt.filter(F.col("fold") == fold).drop("fold").write.parquet(f"{root}/fold={fold}/test")
+        dealt.filter(F.col("fold") != fold).drop("fold").write.parquet(f"{root}/fold={fold}/training")
+    return dealt
+
+
 def user_tag_genome_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalised user tags that match no genome dictionary name."""
     return usertags.user_tag_genome_gap(*_t(spark, data_dir, "user_tags", "genome_tags"))
@@ -439,3 +460,28 @@ SELECT CAST(year({_DAY}) AS INTEGER) AS year, count(*) AS n_ratings,
        avg(rating) AS avg_rating
 FROM ratings GROUP BY 1
 """
+
+RATING_VALUE_HISTOGRAM_BY_YEAR_SQL = """
+SELECT CAST(year(make_timestamp(ts * 1000000)) AS INT) AS year, rating, count(*) AS n_ratings,
+       count(*) / sum(count(*)) OVER (PARTITION BY year(make_timestamp(ts * 1000000))) AS share
+FROM ratings GROUP BY year(make_timestamp(ts * 1000000)), rating
+"""
+
+TAG_RATING_CORRELATION_SQL = """
+WITH x AS (SELECT movie_id, tag_id, avg(relevance) AS x FROM genome_scores
+           WHERE relevance >= 0 AND NOT isnan(relevance) GROUP BY ALL),
+     y AS (SELECT movie_id, avg(rating) AS y FROM ratings GROUP BY ALL),
+     names AS (SELECT tag_id, string_agg(tag, chr(9) ORDER BY tag) AS tag FROM genome_tags GROUP BY ALL),
+     found AS (SELECT tag_id, count(*) AS n_movies,
+                      CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+               FROM x JOIN y USING (movie_id) GROUP BY ALL)
+SELECT tag_id, tag, n_movies, correlation FROM found LEFT JOIN names USING (tag_id)
+"""
+
+CROSS_VALIDATION_FOLDS_SQL = """
+WITH pairs AS (SELECT DISTINCT user_id, movie_id FROM ratings),
+     dealt AS (SELECT user_id, movie_id, row_number() OVER (PARTITION BY user_id ORDER BY
+                 substr(md5('42:folds:' || user_id || ':' || movie_id), 1, 8), movie_id) AS k FROM pairs)
+SELECT r.*, CAST(1 + (((k + r.user_id) % 5) + 5) % 5 AS INT) AS fold
+FROM ratings r JOIN dealt d ON r.user_id = d.user_id AND r.movie_id = d.movie_id
+"""

@@ -52,6 +52,9 @@ CASES = [
     (reports.movie_profile, reports.MOVIE_PROFILE_SQL),
     (reports.tag_coverage_per_movie, reports.TAG_COVERAGE_PER_MOVIE_SQL),
     (reports.rating_scale_drift, reports.RATING_SCALE_DRIFT_SQL),
+    (reports.rating_value_histogram_by_year, reports.RATING_VALUE_HISTOGRAM_BY_YEAR_SQL),
+    (reports.tag_rating_correlation, reports.TAG_RATING_CORRELATION_SQL),
+    (reports.cross_validation_folds, reports.CROSS_VALIDATION_FOLDS_SQL),
     (models.item_cooccurrence_topk, models.ITEM_COOCCURRENCE_TOPK_SQL),
     (models.movie_genome_neighbors, models.MOVIE_GENOME_NEIGHBORS_SQL),
     (tables_job.incremental_movie_stats, tables_job.INCREMENTAL_MOVIE_STATS_SQL),
