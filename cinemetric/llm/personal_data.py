@@ -243,8 +243,11 @@ def examples(texts: list[str], seed: int = 0) -> Iterator[tuple[str, list[tuple[
 def fit(docs: DataFrame, most_texts: int = 300, most_chars: int = 20_000, epochs: int = 6) -> SpanField:
     """Learn from up to ``most_texts`` texts with digits and up to ``most_chars``
     characters, picked by a hash of their id."""
-    picked = docs.filter((F.length("text") <= most_chars) & F.col("text").rlike("[0-9]")).select(
-        F.xxhash64("doc_id", "text").alias("pick"), "text").orderBy("pick").limit(most_texts).collect()
+    able = docs.filter((F.length("text") <= most_chars) & F.col("text").rlike("[0-9]")).select(
+        F.xxhash64("doc_id", "text").alias("pick"), "text")
+    # Only hashes are ranked, so that tasks do not each send their best texts to the driver.
+    first = able.select("pick").distinct().orderBy("pick").limit(most_texts)
+    picked = sorted(able.join(F.broadcast(first), "pick").groupBy("pick").agg(F.min("text").alias("text")).collect())
     rows, field, rng = list(examples([r["text"] for r in picked])), SpanField(), random.Random(1)
     for epoch in range(epochs):
         rng.shuffle(rows)
