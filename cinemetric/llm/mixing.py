@@ -23,7 +23,7 @@ from cinemetric.session import discard, materialize
 from cinemetric.sources.tables import read_table
 
 #: Words that one task places in a row within a source.
-GROUP_WORDS = 50_000_000
+GROUP_WORDS = 1_000_000
 
 
 @dataclass(frozen=True)
