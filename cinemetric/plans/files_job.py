@@ -8,12 +8,14 @@ delivery folder form one input.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinemetric.operators.ordering import number_in_order
 from cinemetric.operators.tags import join_scores_tags, concat_tag_names, tag_relevance_sum
 from cinemetric.plans.genre_job import run_genre_job
 from cinemetric.plans.tag_job import TAG_RESULT_DIR
 from cinemetric.session import fresh_dir, materialize
-from cinemetric.sinks.text import sink_tag_tsv
+from cinemetric.sinks.text import genre_rating_line, sink_tag_tsv
 from cinemetric.sources.delimited import (lines_of_files, movie_lines, parse_movie_lines,
                                           parse_rating_lines, rating_lines, read_lines,
                                           split_genome_lines)
@@ -42,6 +44,22 @@ def run_genre_job_on_files(spark: SparkSession, movie_paths, rating_paths,
     return run_genre_job(movies, ratings, out_dir)
 
 
+def genre_lines_of_deliveries(raw_lines: DataFrame, out_dir: str) -> DataFrame:
+    """line_no, line, genre, avg_rating, n_movies, n_ratings: the saved per-genre text in
+    bytewise genre order. Header lines in any case are skipped; both results are written."""
+    header = F.lower("line").rlike(r"^\s*(movieid|userid)\s*,")
+    _, genres = run_genre_job(*genre_inputs_from_lines(raw_lines.filter(~header)), out_dir)
+    lines = genres.withColumn("line", genre_rating_line())
+    return number_in_order(lines, [F.col("genre")]).select(
+        "line_no", "line", "genre", "avg_rating", "n_movies", "n_ratings")
+
+
+def genre_rating_lines_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The genre job over the lines of the first and the later delivery, as saved text."""
+    first, later = (read_table(spark, data_dir, name).select("file", "line") for name in ("raw_lines", "redelivery_lines"))
+    return genre_lines_of_deliveries(first.union(later), fresh_dir(spark, "genre-lines"))
+
+
 def run_tag_job_on_files(spark: SparkSession, paths, out_dir: str) -> DataFrame:
     """Tag job over genome-tags.csv and genome-scores.csv files read as one input."""
     tags, scores = split_genome_lines(read_lines(spark, paths))
