@@ -2,8 +2,11 @@
 
 Texts are compared in windows of ``WINDOW`` words as TF-IDF vectors, with document frequencies
 from the whole corpus. A randomised singular value decomposition of the benchmark's passages,
-computed over them in parallel, gives a small space that keeps what tells them apart. Every window
-of every document is folded into it and compared with all benchmark passages by cosine. A close
+computed over them in parallel, gives a small space that keeps what tells them apart. The more
+passages there are, the more of each lies outside that space; a random projection keeps that
+rest, with an error that does not depend on their number. Every window of every document is folded
+into both and compared with all benchmark passages by cosine. The rarest short run of words of each
+item is also looked up as it is, so that no unchanged copy depends on an estimate. A close
 window is only a candidate: a benchmark item counts as leaked if a long enough common
 subsequence of words connects it with the text there, and its answer, the end of the
 item, is there too. So paraphrases with changed words are found and chance likeness is not.
@@ -27,6 +30,8 @@ from cinemetric.sources.tables import read_table
 #: Word hashes; each stands for one or a few words.
 TERMS = 1 << 16
 STEP, WINDOW = 16, 48
+#: Words of an item that are looked up as they are; all of a shorter item.
+RUN = 5
 #: ASCII signs count as spaces.
 SPACED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -112,6 +117,36 @@ def latent_space(benchmark: DataFrame, weights: np.ndarray, size: int, rounds: i
     return basis
 
 
+def with_rest(basis: np.ndarray, size: int, seed: int = 4) -> np.ndarray:
+    """``basis`` with ``size`` more columns, a random projection of what lies outside its space.
+
+    Products of folded vectors then estimate those of the whole vectors.
+    """
+    signs = np.random.default_rng(seed).choice(np.array([-1, 1], np.float32), (len(basis), size))
+    return np.hstack([basis, (signs - basis @ (basis.T @ signs)) / np.float32(size ** 0.5)])
+
+
+def run_hashes(terms: np.ndarray, size: int) -> np.ndarray:
+    """A 16-bit hash of every run of ``size`` words."""
+    count = max(0, len(terms) - size + 1)
+    out = np.zeros(count, np.uint16)
+    for k in range(size):
+        out = out * np.uint16(40503) + terms[k:k + count]
+    return out
+
+
+def rare_runs(items: list[list[bytes]], weights: np.ndarray) -> dict[int, tuple[np.ndarray, dict[tuple, list[int]]]]:
+    """By length, the rarest run of each item with its items, and which hashes such runs have."""
+    runs: dict[int, tuple[np.ndarray, dict[tuple, list[int]]]] = {}
+    for k, words in enumerate(items):
+        size, terms = min(RUN, len(words)), terms_of(words)
+        at = int(np.convolve(weights[terms], np.ones(size), "valid").argmax())
+        hashes, owners = runs.setdefault(size, (np.zeros(1 << 16, bool), {}))
+        hashes[run_hashes(terms[at:at + size], size)] = True
+        owners.setdefault(tuple(words[at:at + size]), []).append(k)
+    return runs
+
+
 def common_subsequence(item: list[bytes], words: list[bytes]) -> int:
     """Length of the longest common subsequence of two word lists, by bit vectors."""
     places: dict[bytes, int] = {}
@@ -134,6 +169,7 @@ class Retriever:
     row: np.ndarray
     table: np.ndarray
     weights: np.ndarray
+    runs: dict[int, tuple[np.ndarray, dict[tuple, list[int]]]]
     least_cosine: float
     least_common: float
 
@@ -158,15 +194,21 @@ class Retriever:
         words = words_of(text)
         if not words or not len(self.vectors):
             return []
-        cosine = self.windows(terms_of(words)) @ self.vectors.T
+        terms = terms_of(words)
+        cosine = self.windows(terms) @ self.vectors.T
         near: dict[int, list[tuple[float, int]]] = {}
         for window, passage in zip(*np.nonzero(cosine >= self.least_cosine)):
             near.setdefault(int(self.owner[passage]), []).append((float(cosine[window, passage]), int(window) * STEP))
+        for size, (hashes, owners) in self.runs.items():
+            for at in np.flatnonzero(hashes[run_hashes(terms, size)]).tolist():
+                for k in owners.get(tuple(words[at:at + size]), ()):
+                    score = cosine[at // STEP, self.owner == k].max()
+                    near.setdefault(k, []).append((float(score), at // STEP * STEP))
         found = []
         for k, places in near.items():
             item = self.items[k]
             answer = item[-max(1, len(item) // 5):]
-            for score, start in sorted(places, reverse=True):
+            for score, start in sorted(set(places), reverse=True):
                 there = words[max(0, start - len(item)):start + WINDOW + len(item)]
                 common = common_subsequence(item, there) / len(item)
                 if common >= self.least_common and 2 * common_subsequence(answer, there) >= len(answer):
@@ -175,7 +217,7 @@ class Retriever:
         return found
 
 
-def build(docs: DataFrame, benchmark: DataFrame, size: int = 128, least_cosine: float = 0.25,
+def build(docs: DataFrame, benchmark: DataFrame, size: int = 128, rest: int = 256, least_cosine: float = 0.25,
           least_common: float = 0.7) -> Retriever:
     """Prepare the search for ``benchmark`` (item_id, text) in ``docs`` (text).
 
@@ -184,18 +226,16 @@ def build(docs: DataFrame, benchmark: DataFrame, size: int = 128, least_cosine:
     rows = [(r["item_id"], words_of(r["text"])) for r in benchmark.select("item_id", "text").collect()]
     rows = [(i, words) for i, words in rows if i is not None and words]
     weights = term_weights(docs)
-    basis = latent_space(benchmark, weights, size) * weights[:, None]
-    used = np.flatnonzero(basis.any(axis=1))
+    passages = [(k, terms) for k, (_, words) in enumerate(rows) for terms in passages_of(words)]
+    used = np.unique(np.concatenate([np.empty(0, np.int64), *(terms for _, terms in passages)])).astype(np.int64)
     row = np.full(TERMS, -1, np.int32)
     row[used] = np.arange(len(used))
-    owner, vectors = [], []
-    for k, (_, words) in enumerate(rows):
-        for terms in passages_of(words):
-            vector = basis[terms].sum(axis=0)
-            owner.append(k)
-            vectors.append(vector / max(1e-9, float(np.linalg.norm(vector))))
-    return Retriever([i for i, _ in rows], [words for _, words in rows], np.array(owner, np.int64),
-                     np.array(vectors, np.float32).reshape(-1, size), row, basis[used], weights, least_cosine, least_common)
+    table = with_rest(latent_space(benchmark, weights, size)[used], rest) * weights[used, None]
+    vectors = [table[row[terms]].sum(axis=0) / max(1e-9, float(np.linalg.norm(weights[terms]))) for _, terms in passages]
+    items = [words for _, words in rows]
+    return Retriever([i for i, _ in rows], items, np.array([k for k, _ in passages], np.int64),
+                     np.array(vectors, np.float32).reshape(-1, size + rest), row, table, weights,
+                     rare_runs(items, weights), least_cosine, least_common)
 
 
 def find_leaks(docs: DataFrame, retriever: Retriever) -> DataFrame:

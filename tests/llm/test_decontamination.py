@@ -50,3 +50,16 @@ def test_finds_leaks_and_paraphrases_only(spark):
     assert dc.without_leaks(docs, retriever).count() == len(rows) - len({k for k, _ in truth})
     empty = dc.build(docs.limit(0), benchmark.limit(0))
     assert dc.find_leaks(docs, empty).count() == 0
+
+
+def test_finds_copies_of_any_item_of_a_large_benchmark(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(4000)] + ["the", "of", "and", "is"] * 400
+    prose = lambda n: rng.choices(vocabulary, k=n)
+    items = [prose(rng.choice([3, 15, 30, 60])) for _ in range(3000)]
+    leaks = rng.sample(range(3000), 150)
+    docs = spark.createDataFrame([(k, " ".join(prose(90) + items[item] + prose(90))) for k, item in enumerate(leaks)],
+                                 "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.find_leaks(docs, dc.build(docs, benchmark)).collect()}
+    assert set(enumerate(leaks)) <= found
