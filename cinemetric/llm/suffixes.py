@@ -80,6 +80,7 @@ class SuffixFamily:
 def _match(batch: pd.DataFrame, family: SuffixFamily) -> tuple[list[pd.DataFrame], SuffixFamily]:
     """Covers in one batch of sorted runs; the family of the batch's last group."""
     length = family.length
+    first_key, first_part = batch["key"].iloc[0], batch["part"].iloc[0]
     last_key, last_part = batch["key"].iloc[-1], batch["part"].iloc[-1]
     # Parts of one group may share a batch, and equal strings go by document order.
     batch = batch.sort_values(["doc_id", "body", "start"], kind="stable")
@@ -92,8 +93,9 @@ def _match(batch: pd.DataFrame, family: SuffixFamily) -> tuple[list[pd.DataFrame
     key, part = batch["key"].to_numpy(), batch["part"].to_numpy()
     order, repeated = family.array(text, suffixes)
     firsts = order[~repeated]
-    # Only the group that the family was built for can meet it again.
-    old = family.scan(text, suffixes[firsts]) if family.levels else np.zeros(len(firsts), bool)
+    # The family holds earlier documents of the batch's first part only; another part may have still earlier ones.
+    old = ((key == first_key) & (part == first_part))[row[firsts]]
+    old[old] = family.scan(text, suffixes[firsts[old]])
     later = np.concatenate([order[repeated], firsts[old]])
     later.sort()
     doc_ids, bodies, starts = (batch[name].to_numpy() for name in ("doc_id", "body", "start"))

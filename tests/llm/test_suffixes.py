@@ -47,6 +47,22 @@ def test_matches_all_strings(spark, part_rows, batch_bytes, seed):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == plain_removal(rows, 100)
 
 
+def test_batches_that_cross_parts_of_a_group(spark):
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    rows = []
+    for shared in [some(130) for _ in range(12)]:
+        rows += [(len(rows) + k, some(40) + shared + some(40)) for k in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        found = suffixes.remove_repeated_strings(docs, 100, part_rows=10, batch_bytes=700).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found} == plain_removal(rows, 100)
+
+
 def test_rows_without_id_and_empty_table(spark):
     text = "".join(map(str, range(100)))
     docs = spark.createDataFrame([(None, text), (4, text), (4, text), (5, text)], "doc_id long, text string")
