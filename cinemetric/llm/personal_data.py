@@ -165,7 +165,9 @@ class SpanField:
         return ends
 
     def best(self, text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
-        """The best segmentation's typed segments, as token positions."""
+        """The best segmentation's typed segments, as token positions; none before any training."""
+        if not self.weights:
+            return []
         top: list[tuple[float, int, str]] = [(0.0, 0, "")]
         for segments in self.lattice(text, tokens)[1:]:
             top.append(max((top[start][0] + score, start, kind) for start, kind, score, _ in segments))
@@ -241,10 +243,14 @@ def examples(texts: list[str], seed: int = 0) -> Iterator[tuple[str, list[tuple[
 
 
 def fit(docs: DataFrame, most_texts: int = 300, most_chars: int = 20_000, epochs: int = 6) -> SpanField:
-    """Learn from up to ``most_texts`` texts with digits and up to ``most_chars``
-    characters, picked by a hash of their id."""
-    able = docs.filter((F.length("text") <= most_chars) & F.col("text").rlike("[0-9]")).select(
-        F.xxhash64("doc_id", "text").alias("pick"), "text")
+    """Learn from up to ``most_texts`` texts in which a span can be, picked by a hash of their id.
+
+    Of each, up to ``most_chars`` characters from shortly before the first such place are read.
+    """
+    place = F.regexp_instr("text", F.lit(TRIGGER.pattern))
+    able = docs.filter(place > 0).select(
+        F.xxhash64("doc_id", "text").alias("pick"),
+        F.substring("text", F.greatest(F.lit(1), place - 200), F.lit(most_chars)).alias("text"))
     # Only hashes are ranked, so that tasks do not each send their best texts to the driver.
     first = able.select("pick").distinct().orderBy("pick").limit(most_texts)
     picked = sorted(able.join(F.broadcast(first), "pick").groupBy("pick").agg(F.min("text").alias("text")).collect())

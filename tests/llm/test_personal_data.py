@@ -55,3 +55,22 @@ def test_field_adds_credentials_and_leaves_clean_text_alone(spark):
         assert found[k].base_sha256 == hashlib.sha256(base.encode()).hexdigest()
         assert set(base.split(",")) <= set(found[k].spans.split(","))
         assert (found[k].n_email, found[k].n_ip) == (1, 1)
+
+
+def test_field_learns_from_long_texts(spark):
+    rng = random.Random(8)
+    prose = lambda n: " ".join(rng.choice(["meadow", "at", "the", "river", "stone"]) for _ in range(n))
+    some = lambda: " ".join(rng.choice(["meadow", "river", "Version 2.0.", "in 1999,", "stone"]) for _ in range(40))
+    key = "AKIA" + "QWERTYUIOP234567"
+    rows = [(k, f"{prose(5000)} {some()} jane.{k}@mail.example.com {some()}") for k in range(100)]
+    rows.append((900, f"{prose(5000)} {key} {prose(20)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    field = pd_.fit(docs.filter("doc_id < 900"))
+    found = {r.doc_id: r.spans for r in pd_.find_personal_data(docs, field).collect()}
+    start = rows[-1][1].index(key)
+    assert found.pop(900) == f"secret:{start}:{start + len(key)}"
+    assert found == {k: pd_.written(plain_spans(text)) for k, text in rows[:-1]}
+
+
+def test_untrained_field_adds_nothing():
+    assert pd_.all_spans("the river in 1999, a=b", pd_.SpanField(), []) == []
