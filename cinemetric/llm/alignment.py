@@ -28,8 +28,19 @@ from cinemetric.sources.tables import read_table
 
 #: Pairs whose hash function one task builds, and pairs of a slice.
 SHARD_PAIRS, SLICE_PAIRS = 1 << 16, 1 << 21
-#: Bytes of text that are aligned at once.
-CHUNK = 1 << 22
+#: Tokens that are aligned at once, and pairs that a task counts before it passes them on.
+CHUNK, HELD_PAIRS = 1 << 18, 1 << 20
+
+
+def sizes_of(byte_level: bytes, pieces: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of every id of both vocabularies."""
+    return tuple(np.array([len(token) for token in spelt], np.int64)
+                 for spelt in (tokens.byte_level(byte_level).spelt, tokens.pieces(pieces)[1]))
+
+
+def width_of(size: np.ndarray | list) -> np.dtype:
+    """The smallest integers that hold the ids of a vocabulary."""
+    return np.min_scalar_type(len(size) - 1)
 
 
 def encoded(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
@@ -47,8 +58,8 @@ def encoded(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
             for text in batch.pop("text"):
                 ids = second.encode(text)
                 if text and b"".join(map(spelt.__getitem__, ids)) == b" " + text.encode():
-                    a.append(first.ids(" " + text).astype(np.uint32).tobytes())
-                    b.append(np.array(ids, np.uint32).tobytes())
+                    a.append(first.ids(" " + text).astype(width_of(first.spelt)).tobytes())
+                    b.append(np.array(ids, width_of(spelt)).tobytes())
                 else:
                     a.append(b"")
                     b.append(b"")
@@ -77,7 +88,7 @@ class Alignment:
     def of(cls, a: list[bytes], b: list[bytes], sizes: tuple[np.ndarray, np.ndarray]) -> Alignment:
         """Two overlapping tokens share one stretch of bytes between neighbouring token ends of either side,
         so such stretches are the overlaps."""
-        ids = [np.frombuffer(b"".join(side), np.uint32) for side in (a, b)]
+        ids = [np.frombuffer(b"".join(side), width_of(size)) for size, side in zip(sizes, (a, b))]
         ends = [np.cumsum(size[side]) for size, side in zip(sizes, ids)]
         marks = np.zeros((2, 1 + max((int(end[-1]) for end in ends if len(end)), default=0)), bool)
         marks[0, ends[0]] = marks[1, ends[1]] = True
@@ -85,7 +96,7 @@ class Alignment:
         closes = marks[:, stretches]
         at = np.cumsum(closes, axis=1) - closes
         groups = closes.all(axis=0)
-        last = [np.cumsum([len(text) // 4 for text in side]) for side in (a, b)]
+        last = [np.cumsum([len(text) // side.itemsize for text in texts]) for side, texts in zip(ids, (a, b))]
         links = np.searchsorted(stretches, np.append(0, ends[0])[last[0]], side="right")
         closed = np.append(0, np.cumsum(groups))
         common = [marks[1 - k, end] for k, end in enumerate(ends)]
@@ -97,8 +108,8 @@ class Alignment:
         codes = np.empty(len(self.a) + len(self.b), np.int64)
         stops = [np.flatnonzero(side) + 1 for side in (self.a_groups, self.b_groups)]
         group = [np.cumsum(side) - side for side in (self.a_groups, self.b_groups)]
-        codes[np.arange(len(self.a)) + np.append(0, stops[1])[group[0]]] = self.a * 3 + self.a_groups
-        codes[np.arange(len(self.b)) + stops[0][group[1]]] = self.b * 3 + 2 * self.b_groups
+        codes[np.arange(len(self.a)) + np.append(0, stops[1])[group[0]]] = self.a.astype(np.int64) * 3 + self.a_groups
+        codes[np.arange(len(self.b)) + stops[0][group[1]]] = self.b.astype(np.int64) * 3 + 2 * self.b_groups
         parts = decimals(1 + int(codes.max(initial=0)) // 3)[codes].tolist()
         bounds = np.append(0, self.ends[:, 0] + self.ends[:, 1])
         return ["".join(parts[start:stop])[:-1] for start, stop in zip(bounds, bounds[1:])]
@@ -113,15 +124,19 @@ def decimals(n: int) -> np.ndarray:
 def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Batches cut into runs of rows of bounded size; a longer document stands alone."""
     for batch in batches:
-        size = batch["a"].map(len).cumsum() // CHUNK
+        size = batch["b"].map(len).cumsum() // CHUNK
         for _, part in batch.groupby(size, sort=False):
             yield part
 
 
-def sizes_of(byte_level: bytes, pieces: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of every id of both vocabularies."""
-    return tuple(np.array([len(token) for token in spelt], np.int64)
-                 for spelt in (tokens.byte_level(byte_level).spelt, tokens.pieces(pieces)[1]))
+def summed(pairs: np.ndarray, times: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs and how often each occurs, with ``more`` occurrences added."""
+    new, count = np.unique(more, return_counts=True)
+    every, counts = np.concatenate([pairs, new]), np.concatenate([times, count])
+    order = np.argsort(every, kind="stable")
+    every, counts = every[order], counts[order]
+    first = np.flatnonzero(np.append(True, every[1:] != every[:-1])[:len(every)])
+    return every[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
 def scattered(keys: np.ndarray, level: int) -> np.ndarray:
@@ -239,18 +254,13 @@ def align(docs: DataFrame, byte_level: bytes, pieces: bytes) -> DataFrame:
     texts = materialize(encoded(docs, byte_level, pieces), "encoded")
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found: list[pd.Series] = []
+        pairs, times = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for chunk in chunks(batches):
-            pairs, times = np.unique(Alignment.of(chunk["a"], chunk["b"], sizes).pairs, return_counts=True)
-            found.append(pd.Series(times, pairs))
-            if sum(map(len, found)) > SLICE_PAIRS:
-                found = [pd.concat(found).groupby(level=0).sum()]
-                if len(found[0]) > SLICE_PAIRS // 2:
-                    yield pd.DataFrame({"pair": found[0].index, "n": found[0].to_numpy()})
-                    found = []
-        if found:
-            total = pd.concat(found).groupby(level=0).sum()
-            yield pd.DataFrame({"pair": total.index, "n": total.to_numpy()})
+            pairs, times = summed(pairs, times, Alignment.of(chunk["a"], chunk["b"], sizes).pairs)
+            if len(pairs) > HELD_PAIRS:
+                yield pd.DataFrame({"pair": pairs, "n": times})
+                pairs, times = pairs[:0], times[:0]
+        yield pd.DataFrame({"pair": pairs, "n": times})
 
     pairs = materialize(texts.select("a", "b").mapInPandas(count, "pair long, n long"), "pairs")
     shards = pairs.count() // SHARD_PAIRS | 1
