@@ -58,9 +58,8 @@ def unquote(field: Column) -> Column:
 
 
 def csv_values(c) -> Column:
-    """CSV fields with quotes removed and empty fields as NULL."""
-    return F.transform(csv_fields(c),
-                       lambda f: F.when(f == "", F.lit(None).cast("string")).otherwise(unquote(f)))
+    """CSV fields with quotes removed and empty fields, quoted ones too, as NULL."""
+    return F.transform(csv_fields(c), lambda f: F.nullif(unquote(f), F.lit("")))
 
 
 def strip_space(c) -> Column:

@@ -47,8 +47,7 @@ def run_genre_job_on_files(spark: SparkSession, movie_paths, rating_paths,
 def genre_lines_of_deliveries(raw_lines: DataFrame, out_dir: str) -> DataFrame:
     """line_no, line, genre, avg_rating, n_movies, n_ratings: the saved per-genre text in
     bytewise genre order. Header lines in any case are skipped; both results are written."""
-    header = F.lower("line").rlike(r"^\s*(movieid|userid)\s*,")
-    _, genres = run_genre_job(*genre_inputs_from_lines(raw_lines.filter(~header)), out_dir)
+    _, genres = run_genre_job(*genre_inputs_from_lines(raw_lines), out_dir)
     lines = genres.withColumn("line", genre_rating_line())
     return number_in_order(lines, [F.col("genre")]).select(
         "line_no", "line", "genre", "avg_rating", "n_movies", "n_ratings")
@@ -88,10 +87,10 @@ def tag_relevance_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
 GENRE_RATINGS_FROM_FILES_SQL = """
 WITH ml AS (SELECT line FROM raw_lines
             WHERE file LIKE '%/movies.csv' AND NOT regexp_matches(line, '^\\s*$')
-              AND NOT starts_with(line, 'movieId')),
+              AND NOT starts_with(lower(line), 'movieid')),
      rl AS (SELECT line FROM raw_lines
             WHERE file LIKE '%/ratings.csv' AND NOT regexp_matches(line, '^\\s*$')
-              AND NOT starts_with(line, 'userId')),
+              AND NOT starts_with(lower(line), 'userid')),
      m AS (SELECT CAST(split_part(line, ',', 1) AS BIGINT) AS movie_id,
                   regexp_extract(line, '[^,]*$') AS genres FROM ml),
      r AS (SELECT CAST(split_part(line, ',', 2) AS BIGINT) AS movie_id,
@@ -110,10 +109,9 @@ FROM t GROUP BY genre
 TAG_RELEVANCE_FROM_FILES_SQL = """
 WITH g AS (SELECT list_transform(
                     regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,"]*)', 1),
-                    lambda f: CASE WHEN f = '' THEN NULL
-                              WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
-                              THEN replace(f[2:length(f) - 1], '""', '"')
-                              ELSE f END) AS f
+                    lambda f: nullif(CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
+                                     THEN replace(f[2:length(f) - 1], '""', '"')
+                                     ELSE f END, '')) AS f
            FROM raw_lines
            WHERE file LIKE '%genome-tags.csv' OR file LIKE '%genome-scores.csv'),
      tags AS (SELECT CAST(f[1] AS BIGINT) AS tag_id, f[2] AS tag FROM g

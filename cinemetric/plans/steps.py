@@ -38,8 +38,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
 def drop_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered lines without headers, found by content in every file."""
     raw = _t(spark, data_dir, "raw_lines")
-    movies = delimited.drop_header(delimited.lines_of_files(raw, "movies.csv"), "movieId")
-    ratings = delimited.drop_header(delimited.lines_of_files(raw, "ratings.csv"), "userId")
+    movies = delimited.drop_header(delimited.lines_of_files(raw, "movies.csv"), "movieId", ignore_case=True)
+    ratings = delimited.drop_header(delimited.lines_of_files(raw, "ratings.csv"), "userId", ignore_case=True)
     genome = delimited.drop_header(
         delimited.lines_of_files(raw, "genome-tags.csv", "genome-scores.csv"),
         "tagId", ignore_case=True, first_field=True)

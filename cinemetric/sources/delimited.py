@@ -100,13 +100,13 @@ def parse_rating_lines(lines: DataFrame, col: str = LINE) -> DataFrame:
 
 
 def movie_lines(lines: DataFrame, col: str = LINE) -> DataFrame:
-    """Movie lines without blanks and ``movieId`` headers."""
-    return drop_header(skip_blank(lines, col), MOVIES_HEADER, col)
+    """Movie lines without blanks and ``movieId`` headers in any case."""
+    return drop_header(skip_blank(lines, col), MOVIES_HEADER, col, ignore_case=True)
 
 
 def rating_lines(lines: DataFrame, col: str = LINE) -> DataFrame:
-    """Rating lines without blanks and ``userId`` headers."""
-    return drop_header(skip_blank(lines, col), RATINGS_HEADER, col)
+    """Rating lines without blanks and ``userId`` headers in any case."""
+    return drop_header(skip_blank(lines, col), RATINGS_HEADER, col, ignore_case=True)
 
 
 def scan_movies(spark: SparkSession, path: str | list[str]) -> DataFrame:
