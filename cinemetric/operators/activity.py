@@ -15,6 +15,7 @@ from cinemetric.functions.dates import utc_day, utc_year
 from cinemetric.functions.genres import genre_set, job_genre_tokens
 from cinemetric.functions.titles import decade, release_year
 from cinemetric.operators.catalogue import one_genres_per_movie
+from cinemetric.session import materialize
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -87,7 +88,9 @@ def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     carrying the genre."""
     per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"),
                                                           F.sum("rating").alias("s"))
-    joined = per_pair.join(movie_genre_sets(movies), "movie_id")
+    # Written first, so that adaptive execution can broadcast it or split a hot movie's rows.
+    genres = materialize(movie_genre_sets(movies), "movie-genres")
+    joined = per_pair.join(genres, "movie_id")
     return joined.groupBy("user_id", "genre").agg(
         F.sum("n").cast("bigint").alias("n_ratings"),
         (F.sum("s") / F.sum("n")).alias("avg_rating"))

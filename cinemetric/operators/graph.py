@@ -38,7 +38,8 @@ def user_movie_components(ratings: DataFrame) -> DataFrame:
     labels = materialize(labels, "labels")
     written = [labels]
     while True:
-        users = edges.join(labels, "movie_id").groupBy("user_id").agg(F.min("label").alias("label"))
+        # Written before it is joined, so that adaptive execution can split a hot user's edges.
+        users = materialize(edges.join(labels, "movie_id").groupBy("user_id").agg(F.min("label").alias("label")), "user-labels")
         moved = edges.join(users, "user_id").groupBy("movie_id").agg(F.min("label").alias("new"))
         step = labels.join(moved, "movie_id", "left") \
             .select("movie_id", F.least("label", F.coalesce("new", "label")).alias("label"),
@@ -49,7 +50,7 @@ def user_movie_components(ratings: DataFrame) -> DataFrame:
         step = step.join(hop, step["label"] == hop["target"], "left").select(
             "movie_id", F.least("label", F.coalesce("hop", "label")).alias("label"), "changed")
         step = materialize(step, "labels")
-        discard(*written)
+        discard(users, *written)
         written, labels = [step], step.select("movie_id", "label")
         if step.filter("changed").limit(1).count() == 0:
             break
@@ -60,9 +61,13 @@ def user_movie_components(ratings: DataFrame) -> DataFrame:
         .select("movie_id", F.col("label").alias("component_id"), "n_movies", "n_users")
 
 
-def _corating_product(edges: DataFrame, y: DataFrame, n_raters: DataFrame) -> DataFrame:
-    """movie_id, cy: (C y) for y given per movie (missing entries are 0)."""
-    per_user = edges.join(y, "movie_id").groupBy("user_id").agg(F.sum("y").alias("s"))
+def _user_sums(edges: DataFrame, y: DataFrame) -> DataFrame:
+    """user_id, s: (R y), written so that adaptive execution can split a hot user's edges in the next join."""
+    return materialize(edges.join(y, "movie_id").groupBy("user_id").agg(F.sum("y").alias("s")), "user-sums")
+
+
+def _corating_product(edges: DataFrame, y: DataFrame, per_user: DataFrame, n_raters: DataFrame) -> DataFrame:
+    """movie_id, cy: (C y) for y given per movie (missing entries are 0), from its sums per user."""
     back = edges.join(per_user, "user_id").groupBy("movie_id").agg(F.sum("s").alias("t"))
     return back.join(n_raters, "movie_id").join(y, "movie_id", "left") \
         .select("movie_id", (F.col("t") - F.col("n") * F.coalesce("y", F.lit(0.0))).alias("cy"))
@@ -76,16 +81,18 @@ def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
     Movies without edges spread their score evenly over all movies. The L1
     distance to the fixed point is at most d / (1 - d) times the last round's
     L1 change, and every score is at least (1 - d) / N, so rounds stop when the
-    change guarantees ``rel_error`` relative accuracy for every score. Each
-    round is one write of the rank table and one aggregate over it.
+    change guarantees ``rel_error`` relative accuracy for every score, or when
+    rounding keeps it from getting smaller. No ratings give an empty result.
     """
     edges = distinct_edges(ratings)
-    degree = edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg"))
+    degree = materialize(edges.groupBy("user_id").agg(F.count(F.lit(1)).alias("deg")), "degrees")
     movies = materialize(edges.join(degree, "user_id").groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("deg") - 1).alias("w")), "movie-weights")
     sizes = movies.agg(F.count(F.lit(1)).alias("n"), F.sum("w").alias("w")).first()
     n_movies, total_w = sizes["n"], float(sizes["w"] or 0)
     n_raters = movies.select("movie_id", "n")
+    if not n_movies:
+        return movies.select("movie_id", F.lit(0.0).alias("score"))
     base = (1.0 - damping) / n_movies
     # Start near the fixed point: without teleport an undirected walk settles in
     # proportion to the weighted degree W.
@@ -95,21 +102,25 @@ def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
     dangling = rank.agg(F.sum(F.when(F.col("w") == 0, F.col("r")))).first()[0] or 0.0
     tol = rel_error * base * (1.0 - damping) / damping
     written: list[DataFrame] = []
+    delta = float("inf")
     while True:
         y = rank.filter(F.col("w") > 0).select("movie_id", (F.col("r") / F.col("w")).alias("y"))
-        cy = _corating_product(edges, y, n_raters)
+        per_user = _user_sums(edges, y)
+        cy = _corating_product(edges, y, per_user, n_raters)
         new = rank.join(cy, "movie_id", "left").select(
             "movie_id", "w", F.col("r").alias("old"),
             (F.lit(base) + F.lit(damping) * (F.coalesce("cy", F.lit(0.0))
                                              + F.lit(dangling / n_movies))).alias("r"))
         new = materialize(new, "ranks")
-        discard(*written)
+        discard(per_user, *written)
         written = [new]
         summary = new.agg(F.sum(F.abs(F.col("r") - F.col("old"))).alias("delta"),
                           F.sum(F.when(F.col("w") == 0, F.col("r"))).alias("dangling")).first()
         rank = new.select("movie_id", "w", "r")
         dangling = summary["dangling"] or 0.0
-        if summary["delta"] < tol:
+        # Each round shrinks the change by ``damping`` at least, until only rounding is left.
+        last, delta = delta, summary["delta"]
+        if delta < tol or delta >= last:
             break
     total = rank.agg(F.sum("r")).first()[0]
     return rank.select("movie_id", (F.col("r") / F.lit(total)).alias("score"))

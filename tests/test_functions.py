@@ -75,11 +75,11 @@ def test_user_tag_gap_excludes_dictionary_names(spark):
     assert got == [("dark comedy", 2, 2)]
 
 
-def test_csv_values_keep_leading_empty_fields(spark):
+def test_csv_values_keep_empty_fields_as_missing(spark):
     rows = [",", ",5,0.5", ",,", '"",x', "a"]
     df = spark.createDataFrame([(r,) for r in rows], "line string")
     got = [r.f for r in df.select(csv_values("line").alias("f")).collect()]
-    assert got == [[None, None], [None, "5", "0.5"], [None, None, None], ["", "x"], ["a"]]
+    assert got == [[None, None], [None, "5", "0.5"], [None, None, None], [None, "x"], ["a"]]
 
 
 def test_csv_fields_by_hand(spark):

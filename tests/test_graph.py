@@ -82,3 +82,7 @@ def test_components_on_a_long_chain(spark):
            for r in user_movie_components(_ratings(spark, pairs)).collect()}
     assert got == _brute_components(pairs)
     assert set(got.values()) == {(60, 41, 40)}
+
+
+def test_pagerank_of_no_ratings_is_empty(spark):
+    assert movie_corating_pagerank(spark.createDataFrame([], "user_id long, movie_id long")).count() == 0
