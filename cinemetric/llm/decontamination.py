@@ -16,7 +16,7 @@ The benchmark is a fixed list of questions that fits into one task; documents ne
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
@@ -57,14 +57,66 @@ def fresh(terms: np.ndarray) -> np.ndarray:
     return out
 
 
+@dataclass(frozen=True)
+class Joined:
+    """Texts one after the other, so that many short ones cost few calls.
+
+    Each text starts at a step and is followed by at least ``WINDOW`` empty words, so no window or
+    comparison with earlier words reaches another one.
+    """
+    words: list[bytes]
+    terms: np.ndarray
+    starts: np.ndarray
+    stops: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[list[bytes]]) -> Joined:
+        words, starts, stops = [], [], []
+        for text in texts:
+            starts.append(len(words))
+            words += text
+            stops.append(len(words))
+            words += [b""] * (WINDOW + -len(text) % STEP)
+        return cls(words, terms_of(words), np.array(starts, np.int64), np.array(stops, np.int64))
+
+    def text_at(self, place: np.ndarray | int) -> np.ndarray:
+        """The number of the text that holds a place."""
+        return np.searchsorted(self.starts, place, side="right") - 1
+
+    def real(self) -> np.ndarray:
+        """Which places hold a word."""
+        edges = np.zeros(len(self.terms) + 1, np.int8)
+        np.add.at(edges, self.starts, 1)
+        np.add.at(edges, self.stops, -1)
+        return np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
+
+
+def joined(texts: Iterable[str | None], most: int = 1 << 15) -> Iterator[Joined]:
+    """All texts in order, joined until there are ``most`` words; longer texts stand alone, whole."""
+    held, size = [], 0
+    for text in texts:
+        held.append(words_of(text))
+        size += len(held[-1]) + WINDOW
+        if size >= most:
+            yield Joined.of(held)
+            held, size = [], 0
+    if held:
+        yield Joined.of(held)
+
+
 def term_weights(docs: DataFrame) -> np.ndarray:
     """Inverse document frequency of every term hash, over all documents."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, seen = 0, np.zeros(TERMS, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                seen[np.unique(terms_of(words_of(text)))] += 1
-                n += 1
+            for texts in joined(batch["text"]):
+                places = np.flatnonzero(texts.real())
+                terms, owner = texts.terms[places], texts.text_at(places)
+                order = np.argsort(terms, kind="stable")
+                terms, owner = terms[order], owner[order]
+                first = np.append(True, (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1]))[:len(terms)]
+                seen += np.bincount(terms[first], minlength=TERMS)
+            n += len(batch)
         used = np.flatnonzero(seen)
         yield pd.DataFrame({"term": np.append(used, -1), "n": np.append(seen[used], n)})
 
@@ -173,65 +225,74 @@ class Retriever:
     least_cosine: float
     least_common: float
 
-    def windows(self, terms: np.ndarray) -> np.ndarray:
+    def windows(self, texts: Joined) -> np.ndarray:
         """Latent vector of the window at each step, over its whole TF-IDF length."""
-        new = fresh(terms)
+        terms = texts.terms
+        new = fresh(terms) & texts.real()
         weight = self.weights[terms] * new
-        steps = -(-len(terms) // STEP)
+        steps = len(terms) // STEP
         sums = np.zeros((steps + WINDOW // STEP, self.table.shape[1] + 1), np.float32)
-        sums[:steps, -1] = np.add.reduceat(weight ** 2, np.arange(0, len(terms), STEP))
+        sums[:steps, -1] = (weight ** 2).reshape(steps, STEP).sum(axis=1)
         # Only words that the benchmark has move a window in the latent space.
-        known = np.flatnonzero(new & (self.row[terms] >= 0))
+        row = self.row[terms]
+        known = np.flatnonzero(new & (row >= 0))
         if len(known):
             step = known // STEP
             first = np.flatnonzero(np.append(True, step[1:] != step[:-1]))
-            sums[step[first], :-1] = np.add.reduceat(self.table[self.row[terms[known]]], first, axis=0)
+            sums[step[first], :-1] = np.add.reduceat(self.table[row[known]], first, axis=0)
         window = sum(sums[k:k + steps] for k in range(WINDOW // STEP))
         return window[:, :-1] / np.sqrt(np.maximum(window[:, -1:], 1e-9))
 
-    def leaks(self, text: str | None) -> list[tuple[int, float, float]]:
-        """item id, cosine and common share of every benchmark item in a text."""
-        words = words_of(text)
-        if not words or not len(self.vectors):
-            return []
-        terms = terms_of(words)
-        cosine = self.windows(terms) @ self.vectors.T
-        near: dict[int, list[tuple[float, int]]] = {}
-        for window, passage in zip(*np.nonzero(cosine >= self.least_cosine)):
-            near.setdefault(int(self.owner[passage]), []).append((float(cosine[window, passage]), int(window) * STEP))
+    def candidates(self, texts: Joined) -> dict[tuple[int, int], set[tuple[float, int]]]:
+        """By text and benchmark item, the cosine and start of close windows and of windows with the item's rarest run."""
+        cosine, near = self.windows(texts) @ self.vectors.T, {}
+        window, passage = np.nonzero(cosine >= self.least_cosine)
+        for text, k, score, step in zip(texts.text_at(window * STEP).tolist(), self.owner[passage].tolist(),
+                                        cosine[window, passage].tolist(), window.tolist()):
+            near.setdefault((text, k), set()).add((score, step * STEP))
         for size, (hashes, owners) in self.runs.items():
-            for at in np.flatnonzero(hashes[run_hashes(terms, size)]).tolist():
-                for k in owners.get(tuple(words[at:at + size]), ()):
-                    score = cosine[at // STEP, self.owner == k].max()
-                    near.setdefault(k, []).append((float(score), at // STEP * STEP))
-        found = []
-        for k, places in near.items():
-            item = self.items[k]
-            answer = item[-max(1, len(item) // 5):]
-            for score, start in sorted(set(places), reverse=True):
-                there = words[max(0, start - len(item)):start + WINDOW + len(item)]
-                common = common_subsequence(item, there) / len(item)
-                if common >= self.least_common and 2 * common_subsequence(answer, there) >= len(answer):
-                    found.append((self.ids[k], score, common))
-                    break
-        return found
-
-
-def build(docs: DataFrame, benchmark: DataFrame, size: int = 128, rest: int = 256, least_cosine: float = 0.25,
-          least_common: float = 0.7) -> Retriever:
+            for at in np.flatnonzero(hashes[run_hashes(texts.terms, size)]).tolist():
+                for k in owners.get(tuple(texts.words[at:at + size]), ()):
+                    score = float(cosine[at // STEP, self.owner == k].max())
+                    near.setdefault((int(texts.text_at(at)), k), set()).add((score, at // STEP * STEP))
+        return near
+
+    def leaks(self, texts: Iterable[str | None]) -> Iterator[list[tuple[int, float, float]]]:
+        """For each text, item id, cosine and common share of every benchmark item in it."""
+        for part in joined(texts):
+            found: list[list] = [[] for _ in part.starts]
+            for (text, k), places in (self.candidates(part) if len(self.vectors) else {}).items():
+                item, first, last = self.items[k], int(part.starts[text]), int(part.stops[text])
+                answer = item[-max(1, len(item) // 5):]
+                for score, start in sorted(places, reverse=True):
+                    there = part.words[max(first, start - len(item)):min(last, start + WINDOW + len(item))]
+                    common = common_subsequence(item, there) / len(item)
+                    if common >= self.least_common and 2 * common_subsequence(answer, there) >= len(answer):
+                        found[text].append((self.ids[k], score, common))
+                        break
+            yield from found
+
+
+def build(docs: DataFrame, benchmark: DataFrame, size: int = 64, rest: int = 64, least_cosine: float = 0.25,
+          least_common: float = 0.7, common: float = 0.08) -> Retriever:
     """Prepare the search for ``benchmark`` (item_id, text) in ``docs`` (text).
 
-    Term weights come from all documents. Items without words or id are left out.
+    Term weights come from all documents. Words that more than a share of ``common`` of them hold say little
+    about a topic and have no weight in the search; the final comparison counts them like any other. Items without
+    words or id are left out.
     """
     rows = [(r["item_id"], words_of(r["text"])) for r in benchmark.select("item_id", "text").collect()]
     rows = [(i, words) for i, words in rows if i is not None and words]
     weights = term_weights(docs)
+    weights[weights < -np.log(common)] = 0
     passages = [(k, terms) for k, (_, words) in enumerate(rows) for terms in passages_of(words)]
     used = np.unique(np.concatenate([np.empty(0, np.int64), *(terms for _, terms in passages)])).astype(np.int64)
+    used = used[weights[used] > 0]
     row = np.full(TERMS, -1, np.int32)
     row[used] = np.arange(len(used))
     table = with_rest(latent_space(benchmark, weights, size)[used], rest) * weights[used, None]
-    vectors = [table[row[terms]].sum(axis=0) / max(1e-9, float(np.linalg.norm(weights[terms]))) for _, terms in passages]
+    vectors = [table[row[terms[weights[terms] > 0]]].sum(axis=0) / max(1e-9, float(np.linalg.norm(weights[terms])))
+               for _, terms in passages]
     items = [words for _, words in rows]
     return Retriever([i for i, _ in rows], items, np.array([k for k, _ in passages], np.int64),
                      np.array(vectors, np.float32).reshape(-1, size + rest), row, table, weights,
@@ -247,8 +308,8 @@ def find_leaks(docs: DataFrame, retriever: Retriever) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([(doc_id, *leak) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                                for leak in shared.value.leaks(text)],
+            yield pd.DataFrame([(doc_id, *leak) for doc_id, leaks in zip(batch["doc_id"], shared.value.leaks(batch["text"]))
+                                for leak in leaks],
                                columns=["doc_id", "item_id", "cosine", "common"]).astype({"doc_id": "Int64"})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(
@@ -261,7 +322,7 @@ def without_leaks(docs: DataFrame, retriever: Retriever) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def clean(texts: pd.Series) -> pd.Series:
-        return pd.Series([not shared.value.leaks(text) for text in texts], dtype=bool)
+        return pd.Series([not leaks for leaks in shared.value.leaks(texts)], dtype=bool)
 
     return docs.filter(clean("text"))
 

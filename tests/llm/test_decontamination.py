@@ -63,3 +63,20 @@ def test_finds_copies_of_any_item_of_a_large_benchmark(spark):
     benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in dc.find_leaks(docs, dc.build(docs, benchmark)).collect()}
     assert set(enumerate(leaks)) <= found
+
+
+def test_finds_most_paraphrases_with_a_large_benchmark(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(4000)] + ["the", "of", "and", "is"] * 400
+    prose = lambda n: rng.choices(vocabulary, k=n)
+    items = [prose(rng.choice([20, 40, 90])) for _ in range(1000)]
+    leaks, rows = rng.sample(range(1000), 200), []
+    for k, item in enumerate(leaks):
+        words = list(items[item])
+        for at in rng.sample(range(len(words)), len(words) * 15 // 100):
+            words[at] = rng.choice(vocabulary)
+        rows.append((k, " ".join(prose(rng.choice([0, 200])) + words + prose(150))))
+    docs = spark.createDataFrame(rows + [(k, None) for k in range(200, 220)] + [(220, "word " * 300_000)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in dc.find_leaks(docs, dc.build(docs, benchmark)).collect()}
+    assert len(found & set(enumerate(leaks))) >= 190 and found <= set(enumerate(leaks))
