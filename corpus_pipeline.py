@@ -14,6 +14,7 @@ the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinemetric.llm import decontamination, mixing, sharding, simhash, toxicity
 from cinemetric.session import materialize
@@ -21,30 +22,36 @@ from cinemetric.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with a toxicity score under 0.7."""
+    """Documents with a toxicity score under 0.7. Each row is judged by its text alone; NULL counts as empty."""
     labels = read_table(spark, folder, "labels").filter(~toxicity.held_out())
     return toxicity.fit(docs, labels).score(docs).filter("score < 0.7").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies; rows without id stay."""
-    groups = simhash.near_duplicate_groups(docs, shingle_words=4, distance=4)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near copies: that with the smallest id, or one without id if the group has no other.
+
+    Rows are told apart by numbers of their own, so repeated rows and ids are fine.
+    """
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    groups = simhash.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words=4, distance=4)
+    named = groups.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "doc.doc_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    return rows.join(named.groupBy("component_id").agg(first).select("first.row"), "row", "left_semi").select("doc.*")
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without benchmark items."""
+    """Documents without benchmark items. Each row is judged by its text alone; NULL holds none."""
     retriever = decontamination.build(docs, read_table(spark, folder, "benchmark"))
     return decontamination.without_leaks(docs, retriever)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Stretches of documents, each as often as the mixture takes it."""
+    """Stretches of documents, each as often as the mixture takes it. Texts without words are never taken."""
     return mixing.mixed_documents(docs)
 
 
 def lay_out_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Every row with its shard and its place there."""
+    """Every row with its shard and its place there, whatever its columns hold."""
     return sharding.shard(docs, shards=40)
 
 
