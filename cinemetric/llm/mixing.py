@@ -34,6 +34,10 @@ class Share:
     size: int
     target: float
 
+    def block(self, most: int, least_blocks: int = 100) -> int:
+        """Words of each of its blocks: ``most``, or fewer if that would give under ``least_blocks``."""
+        return max(1, min(most, self.size // least_blocks))
+
 
 def word_count(text: str = "text") -> Column:
     """Number of words of a text; NULL has none."""
@@ -116,7 +120,7 @@ def placed(docs: DataFrame, group_words: int = GROUP_WORDS) -> DataFrame:
 def drawn_blocks(spark: SparkSession, plan: list[Share], block_words: int, shard_blocks: int, most: int,
                  seed: int) -> DataFrame:
     """shard, slot, number, block: which block of which source each output slot holds."""
-    blocks = np.array([-(-s.size // block_words) for s in plan], np.int64)
+    blocks = np.array([-(-s.size // s.block(block_words)) for s in plan], np.int64)
     draws = np.array([min(round(s.target * b / s.size), most * b) if s.size else 0
                       for s, b in zip(plan, blocks.tolist())], np.int64)
     used, rows = np.zeros_like(draws), []
@@ -153,23 +157,26 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3,
 
     Texts without words are never taken. Rows that repeat an id, text and source count
     once. An empty table gives empty results. One row per source passes the driver.
+
+    Blocks have ``block_words`` words. A source too small for a hundred of them has shorter ones, so that whole
+    blocks still meet its target.
     """
     spark = docs.sparkSession
     words = placed(docs)
     sizes = {r["source"]: r["size"] for r in words.groupBy("source").agg(F.sum("size").alias("size")).collect()}
     plan = shares(sizes, weights, most)
     slots = drawn_blocks(spark, plan, block_words, shard_blocks, most, seed)
-    table = spark.createDataFrame([(s.number, s.source, s.size, float(s.target)) for s in plan],
-                                  "number long, name string, source_size long, target double")
+    table = spark.createDataFrame([(s.number, s.source, s.size, float(s.target), s.block(block_words)) for s in plan],
+                                  "number long, name string, source_size long, target double, step long")
     words = words.join(table, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     first, last = F.col("offset"), F.col("offset") + F.col("size")
     cut = words.filter("size > 0").select(
-        "doc_id", "body", "number", "offset", "size",
-        F.explode(F.sequence(F.floor(first / block_words), F.floor((last - 1) / block_words))).alias("block"))
+        "doc_id", "body", "number", "offset", "size", "step",
+        F.explode(F.sequence(F.floor(first / F.col("step")), F.floor((last - 1) / F.col("step")))).alias("block"))
     pieces = cut.select(
         "number", "block", "doc_id", "body",
-        F.greatest(F.lit(0), F.col("block") * block_words - first).alias("start"),
-        F.least(F.col("size"), (F.col("block") + 1) * block_words - first).alias("stop"))
+        F.greatest(F.lit(0), F.col("block") * F.col("step") - first).alias("start"),
+        F.least(F.col("size"), (F.col("block") + 1) * F.col("step") - first).alias("stop"))
     times = slots.groupBy("number", "block").agg(F.count(F.lit(1)).alias("times"))
     taken = pieces.join(times, ["number", "block"]).groupBy(
         F.col("doc_id").alias("_id"), F.col("body").alias("_body"), F.col("number").alias("_number")).agg(
@@ -208,13 +215,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     taken = taken.filter("taken > 0").select(F.col("doc_id").alias("_id"), F.col("body").alias("_body"),
                                              F.col("source").alias("_source"), "pieces")
     cut = F.udf(stretches, "array<string>")
-    body = F.xxhash64(F.coalesce("text", F.lit("")))
-    joined = docs.join(taken, docs["doc_id"].eqNullSafe(F.col("_id")) & (body == F.col("_body"))
-                       & docs["source"].eqNullSafe(F.col("_source")))
-    out = joined.withColumn("text", F.explode(cut("text", "pieces")))
-    if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.length("text").cast("long"))
-    return out.select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("body"))
+    joined = whole.join(taken, F.col("doc.doc_id").eqNullSafe(F.col("_id")) & (F.col("body") == F.col("_body"))
+                        & F.col("doc.source").eqNullSafe(F.col("_source")))
+    new = {"text": F.col("stretch")} | ({"n_chars": F.length("stretch").cast("long")} if "n_chars" in docs.columns else {})
+    return joined.select("doc", F.explode(cut("doc.text", "pieces")).alias("stretch")).select(
+        *(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
 
 
 def mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import random
 import re
 from collections.abc import Iterator
 from math import exp, log
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,13 @@ def written(spans: list[Span]) -> str:
 TOKEN = re.compile(r"[^\x20\x09-\x0D]+")
 #: Signs at the edge of a token that are not part of it.
 EDGES = ".,;:!?\"'()[]<>"
-TRIGGER = re.compile(r"[0-9@=]|[(\[](?:at|AT)[)\]]| at [A-Za-z0-9-]+ dot ")
+TRIGGER = re.compile(r"[0-9@=]|[(\[](?:at|AT)[)\]]| at [A-Za-z0-9-]+ dot |[A-Z]{16}")
+LONG = re.compile(r"[A-Za-z0-9+/_-]{16,}+")
+
+
+def may_be_credential(piece: str) -> bool:
+    """Whether a long run of letters and digits may be a key or password that no pattern knows."""
+    return piece.isupper() or (DIGITS.search(piece) is not None and piece.strip("0123456789+/_-") != "")
 
 
 def regions(text: str, around: int = 3) -> Iterator[list[tuple[int, int]]]:
@@ -104,9 +111,6 @@ def regions(text: str, around: int = 3) -> Iterator[list[tuple[int, int]]]:
             end = m.end()
             if m.start() > trigger.end():
                 break
-        if len(tokens) > 200:
-            yield tokens
-            tokens = []
     if tokens:
         yield tokens
 
@@ -145,32 +149,33 @@ class SpanField:
         get = self.weights.get
         return sum(get((kind, feature), 0.0) for feature in features)
 
-    def lattice(self, text: str, tokens: list[tuple[int, int]]) -> list[list[tuple[int, str, float, tuple]]]:
-        """For each end position, the segments that may end there: start, kind, score, features.
+    def segments(self, text: str, tokens: list[tuple[int, int]], end: int) -> list[tuple[int, str, float, tuple]]:
+        """The segments that may end before token ``end``: start, kind, score, features.
 
         A segment without a type is one token long; only spans with a digit or a sign can
         have a type.
         """
-        ends: list[list] = [[] for _ in range(len(tokens) + 1)]
-        for i, (start, _) in enumerate(tokens):
-            for n in range(1, min(MOST_TOKENS, len(tokens) - i) + 1):
-                stop = tokens[i + n - 1][1]
-                if n > 1 and stop - start > 100:
-                    break
-                features = span_features(text, start, stop, n)
-                if n == 1:
-                    ends[i + 1].append((i, "", self.score("", features), features))
-                if stop > start and TRIGGER.search(text, start, stop):
-                    ends[i + n] += [(i, kind, self.score(kind, features), features) for kind in KINDS]
-        return ends
+        found, stop = [], tokens[end - 1][1]
+        for n in range(1, min(MOST_TOKENS, end) + 1):
+            start = tokens[end - n][0]
+            typed = stop > start and TRIGGER.search(text, start, stop)
+            if n > 1 and not typed:
+                continue
+            features = span_features(text, start, stop, n)
+            if n == 1:
+                found.append((end - 1, "", self.score("", features), features))
+            if typed:
+                found += [(end - n, kind, self.score(kind, features), features) for kind in KINDS]
+        return found
 
     def best(self, text: str, tokens: list[tuple[int, int]]) -> list[tuple[int, int, str]]:
         """The best segmentation's typed segments, as token positions; none before any training."""
         if not self.weights:
             return []
         top: list[tuple[float, int, str]] = [(0.0, 0, "")]
-        for segments in self.lattice(text, tokens)[1:]:
-            top.append(max((top[start][0] + score, start, kind) for start, kind, score, _ in segments))
+        for end in range(1, len(tokens) + 1):
+            top.append(max((top[start][0] + score, start, kind)
+                           for start, kind, score, _ in self.segments(text, tokens, end)))
         out, at = [], len(tokens)
         while at:
             _, start, kind = top[at]
@@ -181,8 +186,8 @@ class SpanField:
 
     def learn(self, text: str, tokens: list[tuple[int, int]], gold: set[tuple[int, int, str]], rate: float) -> None:
         """One gradient step on the log-likelihood of a segmentation."""
-        ends = self.lattice(text, tokens)
         n = len(tokens)
+        ends = [[], *(self.segments(text, tokens, end) for end in range(1, n + 1))]
 
         def total(values: list[float]) -> float:
             most = max(values)
@@ -222,39 +227,59 @@ def planted(rng: random.Random) -> tuple[str, str]:
     ])
 
 
-def examples(texts: list[str], seed: int = 0) -> Iterator[tuple[str, list[tuple[int, int]], set[tuple[int, int, str]]]]:
-    """Training regions: real ones labelled by the patterns, and each again with a planted span."""
+def examples(passages: list[str], seed: int = 0) -> Iterator[tuple[str, list[tuple[int, int]], set[tuple[int, int, str]]]]:
+    """Training regions: real ones labelled by the patterns, and each again with a planted span.
+
+    Passages with a long token that no pattern explains are left out, as it may be a real credential.
+    """
     rng = random.Random(seed)
-    for text in texts:
-        for real in list(regions(text))[:4]:
-            cut = text[real[0][0]:real[-1][1]][:600]
-            words = cut.split(" ")
-            at = rng.randrange(len(words) + 1)
-            ahead = " ".join(words[:at] + [""])
-            extra, kind = planted(rng)
-            for passage, more in ((cut, []), (f"{ahead}{extra} {' '.join(words[at:])}", [(len(ahead), len(ahead) + len(extra), kind)])):
-                spans = more + [s for s in pattern_spans(passage)
-                                if not any(s[0] < b and a < s[1] for a, b, _ in more)]
-                for tokens in regions(passage):
-                    first, last = {a: k for k, (a, _) in enumerate(tokens)}, {b: k + 1 for k, (_, b) in enumerate(tokens)}
-                    gold = {(first[a], last[b], kind) for a, b, kind in spans
-                            if a in first and b in last and last[b] - first[a] <= MOST_TOKENS}
-                    yield passage, tokens, gold
-
-
-def fit(docs: DataFrame, most_texts: int = 300, most_chars: int = 20_000, epochs: int = 6) -> SpanField:
-    """Learn from up to ``most_texts`` texts in which a span can be, picked by a hash of their id.
-
-    Of each, up to ``most_chars`` characters from shortly before the first such place are read.
+    for cut in passages:
+        known = pattern_spans(cut)
+        if any(may_be_credential(m[0]) and not any(a < m.end() and m.start() < b for a, b, _ in known) for m in LONG.finditer(cut)):
+            continue
+        words = cut.split(" ")
+        at = rng.randrange(len(words) + 1)
+        ahead = " ".join(words[:at] + [""])
+        extra, kind = planted(rng)
+        for passage, more in ((cut, []), (f"{ahead}{extra} {' '.join(words[at:])}", [(len(ahead), len(ahead) + len(extra), kind)])):
+            spans = more + [s for s in pattern_spans(passage)
+                            if not any(s[0] < b and a < s[1] for a, b, _ in more)]
+            for tokens in regions(passage):
+                first, last = {a: k for k, (a, _) in enumerate(tokens)}, {b: k + 1 for k, (_, b) in enumerate(tokens)}
+                gold = {(first[a], last[b], kind) for a, b, kind in spans
+                        if a in first and b in last and last[b] - first[a] <= MOST_TOKENS}
+                yield passage, tokens, gold
+
+
+def training_passages(docs: DataFrame, most: int, size: int = 40) -> list[str]:
+    """``most`` different passages near digits or signs, picked by hash from all places of all texts.
+
+    A passage has up to ``size`` tokens; longer regions give several.
     """
-    place = F.regexp_instr("text", F.lit(TRIGGER.pattern))
-    able = docs.filter(place > 0).select(
-        F.xxhash64("doc_id", "text").alias("pick"),
-        F.substring("text", F.greatest(F.lit(1), place - 200), F.lit(most_chars)).alias("text"))
-    # Only hashes are ranked, so that tasks do not each send their best texts to the driver.
-    first = able.select("pick").distinct().orderBy("pick").limit(most_texts)
-    picked = sorted(able.join(F.broadcast(first), "pick").groupBy("pick").agg(F.min("text").alias("text")).collect())
-    rows, field, rng = list(examples([r["text"] for r in picked])), SpanField(), random.Random(1)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept: dict[int, str] = {}
+        limit = 1 << 32
+        for batch in batches:
+            for text in batch["text"]:
+                for tokens in regions(text or ""):
+                    for k in range(0, len(tokens), size):
+                        passage = text[tokens[k][0]:tokens[min(k + size, len(tokens)) - 1][1]]
+                        pick = crc32(passage.encode())
+                        if pick < limit:
+                            kept[pick] = passage
+                if len(kept) > 4 * most:
+                    kept = dict(sorted(kept.items())[:most])
+                    limit = max(kept)
+        first = sorted(kept.items())[:most]
+        yield pd.DataFrame(first, columns=["pick", "text"])
+
+    rows = docs.select("text").mapInPandas(run, "pick long, text string")
+    return [r["text"] for r in rows.groupBy("pick").agg(F.min("text").alias("text")).orderBy("pick").limit(most).collect()]
+
+
+def fit(docs: DataFrame, most_passages: int = 1200, epochs: int = 6) -> SpanField:
+    """Learn from a sample of up to ``most_passages`` passages of ``docs`` in which a span can be."""
+    rows, field, rng = list(examples(training_passages(docs, most_passages))), SpanField(), random.Random(1)
     for epoch in range(epochs):
         rng.shuffle(rows)
         for text, tokens, gold in rows:

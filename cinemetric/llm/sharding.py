@@ -22,6 +22,8 @@ from cinemetric.sources.tables import read_table
 LOWEST, HIGHEST = -(1 << 63), (1 << 63) - 1
 #: Candidates tried in a round between the two that enclose a boundary.
 PROBES = 15
+#: Keys of equal texts lie between two neighbouring multiples of this.
+GROUP = 1 << 24
 
 
 class Boundary(NamedTuple):
@@ -33,8 +35,8 @@ class Boundary(NamedTuple):
 
 def text_order() -> Column:
     """A pseudorandom key that keeps equal texts together but can still cut between them."""
-    return F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(-(1 << 24))) \
-        .bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit((1 << 24) - 1)))
+    return F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(-GROUP)) \
+        .bitwiseOR(F.xxhash64("doc_id").bitwiseAND(F.lit(GROUP - 1)))
 
 
 def below(keys: DataFrame, probes: list[int]) -> list[Boundary]:
@@ -88,13 +90,27 @@ def boundaries(keys: DataFrame, parts: int, tolerance: float) -> list[Boundary]:
     return [known[LOWEST], *(order[int(np.argmin(np.abs(sizes - goal)))] for goal in goals)]
 
 
-def shard(docs: DataFrame, shards: int = 40, tolerance: float = 0.005, part_bytes: int = 128 << 20) -> DataFrame:
+def around_groups(keys: DataFrame, cuts: list[Boundary], slack: float) -> list[Boundary]:
+    """``cuts`` moved to the nearest edge of the group of equal texts that they cut, where that moves up to ``slack`` bytes."""
+    edges = {edge for cut in cuts[1:] for edge in (cut.key & -GROUP, (cut.key & -GROUP) + GROUP) if edge <= HIGHEST}
+    exact = {found.key: found for found in below(keys, sorted(edges))} if edges else {}
+    out = cuts[:1]
+    for cut in cuts[1:]:
+        sides = [exact[edge] for edge in (cut.key & -GROUP, (cut.key & -GROUP) + GROUP) if edge in exact]
+        near = min(sides, key=lambda side: abs(side.size - cut.size), default=cut)
+        out.append(near if abs(near.size - cut.size) <= slack and near.key >= out[-1].key else cut)
+    return out
+
+
+def shard(docs: DataFrame, shards: int = 40, tolerance: float = 0.005, part_bytes: int = 128 << 20,
+          group_slack: float = 0.02) -> DataFrame:
     """``docs`` with size, shard and slot, all shards having near-equal bytes.
 
     ``size`` is the text's UTF-8 length plus 16; NULL texts count 16. ``slot`` numbers
     the rows of a shard from 0 without gaps. A shard is made of parts of about
-    ``part_bytes``, each sorted by one task. Equal texts sit side by side, cut
-    only where a shard is full. Columns of these names in ``docs`` are replaced. Missing or
+    ``part_bytes``, each sorted by one task. Equal texts sit side by side; a group of
+    them is only cut where keeping it whole would change a shard by more than ``group_slack`` of its size. Columns of
+    these names in ``docs`` are replaced; all others stay. Missing or
     repeated ids and an empty table are fine; rows that agree in id and text
     are never cut apart.
     """
@@ -103,6 +119,7 @@ def shard(docs: DataFrame, shards: int = 40, tolerance: float = 0.005, part_byte
     per_shard = (keys.agg(F.sum("size")).first()[0] or 0) / shards
     parts_each = max(1, -(-int(per_shard) // part_bytes))
     starts = boundaries(keys, shards * parts_each, tolerance)
+    starts = around_groups(keys, starts, group_slack * per_shard)
     discard(keys)
     cuts = np.array([b.key for b in starts[1:]], np.int64)
 
@@ -117,10 +134,10 @@ def shard(docs: DataFrame, shards: int = 40, tolerance: float = 0.005, part_byte
     def offset_of(part: pd.Series) -> pd.Series:
         return pd.Series(offsets[part.to_numpy()])
 
-    order = Window.partitionBy("_part").orderBy("_key", "doc_id")
-    return docs.withColumns({"size": size, "_key": text_order()}).withColumn("_part", part_of("_key")) \
-        .withColumn("slot", F.row_number().over(order) - 1 + offset_of("_part")) \
-        .withColumn("shard", F.floor(F.col("_part") / parts_each).cast("int")).drop("_key", "_part")
+    kept = [c for c in docs.columns if c not in ("size", "slot", "shard")]
+    rows = docs.select(F.struct(*kept).alias("doc"), size.alias("size"), text_order().alias("key")).withColumn("part", part_of("key"))
+    slot = F.row_number().over(Window.partitionBy("part").orderBy("key", "doc.doc_id")) - 1 + offset_of("part")
+    return rows.withColumn("slot", slot).select("doc.*", "size", "slot", F.floor(F.col("part") / parts_each).cast("int").alias("shard"))
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -74,3 +74,42 @@ def test_field_learns_from_long_texts(spark):
 
 def test_untrained_field_adds_nothing():
     assert pd_.all_spans("the river in 1999, a=b", pd_.SpanField(), []) == []
+
+
+def segmentations(text, tokens, field, end):
+    """Every segmentation of the first ``end`` tokens with its score."""
+    if not end:
+        yield 0.0, []
+        return
+    for start, kind, score, _ in field.segments(text, tokens, end):
+        for before, spans in segmentations(text, tokens, field, start):
+            yield before + score, spans + ([(start, end, kind)] if kind else [])
+
+
+def test_best_segmentation_is_best_of_all():
+    rng = random.Random(9)
+    for _ in range(60):
+        text = " ".join(rng.choices(["a", "7", "x=1", "me@b", "9-9", "stone"], k=rng.randrange(1, 6)))
+        tokens = [m.span() for m in re.finditer(r"\S+", text)]
+        field = pd_.SpanField()
+        for end in range(1, len(tokens) + 1):
+            for _, kind, _, features in field.segments(text, tokens, end):
+                for feature in features:
+                    field.weights.setdefault((kind, feature), rng.gauss(0, 1))
+        best, spans = max(segmentations(text, tokens, field, len(tokens)))
+        assert field.best(text, tokens) == spans
+
+
+def test_finds_credentials_although_training_texts_hold_some(spark):
+    # All tokens are made up for the test.
+    rng = random.Random(10)
+    prose = lambda n: " ".join(rng.choice(["meadow", "at", "river", "Version 2.0.", "in 1999,", "+44 20 7946 0958"]) for _ in range(n))
+    value = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    rows = [(k, f'{prose(40)} token = "{value()}" {prose(40)}' if k % 2 else prose(80)) for k in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in pd_.find_personal_data(docs.filter("doc_id >= 200"), pd_.fit(docs.filter("doc_id < 200"), most_passages=250)).collect()}
+    caught = [k for k, text in rows[200:] if k % 2 for end in [re.search('[0-9a-f]{40}', text).end()]
+              if re.search(rf"secret:\d+:{end}\b", found[k])]
+    assert len(caught) >= 95 and not any("secret" in found[k] for k, _ in rows[200:] if k % 2 == 0)
+    assert pd_.fit(docs.limit(0)).weights == {}
+    assert pd_.find_personal_data(docs.limit(0), pd_.SpanField()).count() == 0

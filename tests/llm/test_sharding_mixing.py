@@ -71,3 +71,29 @@ def test_mixture_meets_targets(spark):
         mixed[r.doc_id] += r.text.split()
     assert {i: len(words) for i, words in mixed.items()} == {i: r.taken for i, r in found.items() if r.taken}
     assert mixing.mix(docs.limit(0))[0].count() == 0 and mixing.mixed_documents(docs.limit(0)).count() == 0
+
+
+def test_small_sources_meet_their_targets_and_other_columns_stay(spark):
+    rows = [(k, " ".join(f"{name}{k}-{j}" for j in range(50)), name, 7, 8) for k in range(6) for name in "abc"[k // 2]]
+    docs = spark.createDataFrame(rows + [(99, "word " * 300_000, "d", 7, 8)], "doc_id long, text string, source string, pieces int, body int")
+    table, _ = mixing.mix(docs.filter("doc_id < 99"))
+    taken, target = defaultdict(int), {}
+    for r in table.collect():
+        taken[r.source] += r.taken
+        target[r.source] = r.target
+    assert all(abs(taken[s] - target[s]) <= 0.05 * target[s] for s in "abc")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and {(r.pieces, r.body) for r in mixed.select("pieces", "body").distinct().collect()} == {(7, 8)}
+
+
+def test_equal_texts_share_a_shard_where_they_fit(spark):
+    rng = random.Random(4)
+    texts = [f"text {rng.randrange(2500)} " + "x" * 40 for _ in range(6000)]
+    docs = spark.createDataFrame([(k, t, 1, 2) for k, t in enumerate(texts)], "doc_id long, text string, part int, key int")
+    rows = sharding.shard(docs, shards=5).collect()
+    where, sizes = defaultdict(set), defaultdict(int)
+    for r in rows:
+        where[r.text].add(r.shard)
+        sizes[r.shard] += r.size
+    assert all(len(found) == 1 for found in where.values())
+    assert max(sizes.values()) <= 1.05 * min(sizes.values()) and {(r.part, r.key) for r in rows} == {(1, 2)}
