@@ -193,4 +193,4 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Statistics and verdict of the learned quality rules for every document."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     return judge(docs.select("doc_id", "text"), fit(docs, labels)).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "rule", "kept")
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "rule")
