@@ -1,84 +1,54 @@
 """Incrementally maintained tables: per-movie rating statistics and the latest
 rating per (user, movie).
 
-Both keep mergeable state (sums and counts; the greatest (ts, rating) and a
-count), so merging a batch is a full outer join of the stored rows of the
-batch's keys with the batch's aggregate, never a recomputation over all
-ratings; only the changed rows are written. Batches are identified by content
-(``batch_fingerprint``); a batch already in the ledger is not merged again.
+Both store mergeable aggregates of each batch (sums and counts; the greatest (ts, rating) and a
+count) and combine them by key when read, never recomputing over all ratings. Batches are
+named by their content, so applying one again replaces it with itself.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetric.operators.catalogue import one_genres_per_movie
-from cinemetric.sinks.tables import MergeTable, batch_fingerprint
+from cinemetric.sinks.batches import batch_fingerprint, read_batches, write_batch
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts"]
 
 
-def movie_stats_state(ratings: DataFrame) -> DataFrame:
+def rating_totals(ratings: DataFrame) -> DataFrame:
     """movie_id, sum_rating, n_ratings of a batch."""
     return ratings.groupBy("movie_id").agg(F.sum("rating").alias("sum_rating"),
                                            F.count(F.lit(1)).alias("n_ratings"))
 
 
-def merge_movie_stats(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Add a batch's per-movie sums and counts to the stored ones."""
-    if current is None:
-        return batch
-    both = current.alias("c").join(batch.alias("b"), "movie_id", "full")
-    return both.select(
-        "movie_id",
-        (F.coalesce("c.sum_rating", F.lit(0.0)) + F.coalesce("b.sum_rating", F.lit(0.0)))
-        .alias("sum_rating"),
-        (F.coalesce("c.n_ratings", F.lit(0)) + F.coalesce("b.n_ratings", F.lit(0)))
-        .cast("bigint").alias("n_ratings"))
-
-
-def apply_rating_batch(table: MergeTable, ratings: DataFrame) -> bool:
-    """Merge one batch of ratings into a per-movie statistics table."""
-    batch_id = batch_fingerprint(ratings, RATING_COLUMNS)
-    return table.merge(movie_stats_state(ratings), batch_id, merge_movie_stats)
-
-
-def movie_stats_view(table: MergeTable, movies: DataFrame) -> DataFrame:
-    """movie_id, avg_rating, n_ratings, genres from the stored state."""
-    state = table.read()
-    return state.join(one_genres_per_movie(movies), "movie_id", "left").select(
-        "movie_id", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"),
-        "n_ratings", "genres")
-
-
-def latest_state(ratings: DataFrame) -> DataFrame:
-    """user_id, movie_id, rating, ts, n_versions of a batch: the row with the
-    greatest ts (then the greatest rating) and the number of rows."""
-    best = F.max(F.struct("ts", "rating"))
-    return ratings.groupBy("user_id", "movie_id").agg(best.alias("b"),
-                                                      F.count(F.lit(1)).alias("n_versions")) \
-        .select("user_id", "movie_id", F.col("b.rating").alias("rating"),
-                F.col("b.ts").alias("ts"), "n_versions")
-
-
-def merge_latest(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Upsert a batch's latest ratings: the later (ts, rating) wins, counts add."""
-    if current is None:
-        return batch
-    both = current.alias("c").join(batch.alias("b"), ["user_id", "movie_id"], "full")
-    c = F.struct(F.col("c.ts").alias("ts"), F.col("c.rating").alias("rating"))
-    b = F.struct(F.col("b.ts").alias("ts"), F.col("b.rating").alias("rating"))
-    best = F.when(F.col("c.ts").isNull(), b).when(F.col("b.ts").isNull(), c) \
-        .otherwise(F.greatest(c, b))
-    return both.select("user_id", "movie_id", best.alias("w"),
-                       (F.coalesce("c.n_versions", F.lit(0)) + F.coalesce("b.n_versions", F.lit(0)))
-                       .cast("bigint").alias("n_versions")) \
-        .select("user_id", "movie_id", F.col("w.rating").alias("rating"), F.col("w.ts").alias("ts"),
-                "n_versions")
-
-
-def apply_latest_batch(table: MergeTable, ratings: DataFrame) -> bool:
-    """Upsert one batch of ratings into the latest-rating table."""
-    batch_id = batch_fingerprint(ratings, RATING_COLUMNS)
-    return table.merge(latest_state(ratings), batch_id, merge_latest)
+def apply_rating_batch(folder: str, ratings: DataFrame) -> None:
+    """Merge one batch of ratings into the per-movie statistics in ``folder``."""
+    write_batch(rating_totals(ratings), folder, batch_fingerprint(ratings, RATING_COLUMNS))
+
+
+def movie_stats_view(spark: SparkSession, folder: str, movies: DataFrame) -> DataFrame:
+    """movie_id, avg_rating, n_ratings, genres over all batches in ``folder``."""
+    totals = read_batches(spark, folder).groupBy("movie_id").agg(
+        (F.sum("sum_rating") / F.sum("n_ratings")).alias("avg_rating"), F.sum("n_ratings").alias("n_ratings"))
+    return totals.join(one_genres_per_movie(movies), "movie_id", "left").select(
+        "movie_id", "avg_rating", "n_ratings", "genres")
+
+
+def latest_ratings(ratings: DataFrame) -> DataFrame:
+    """user_id, movie_id, rating, ts, n_versions: the row with the greatest ts (then the greatest
+    rating) and the sum of n_versions."""
+    return ratings.groupBy("user_id", "movie_id").agg(
+        F.max(F.struct("ts", "rating")).alias("latest"), F.sum("n_versions").alias("n_versions")) \
+        .select("user_id", "movie_id", "latest.rating", "latest.ts", "n_versions")
+
+
+def apply_latest_batch(folder: str, ratings: DataFrame) -> None:
+    """Upsert one batch of ratings into the latest-rating table in ``folder``."""
+    write_batch(latest_ratings(ratings.withColumn("n_versions", F.lit(1))), folder, batch_fingerprint(ratings, RATING_COLUMNS))
+
+
+def latest_ratings_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest rating of each user and movie over all batches in ``folder``."""
+    return latest_ratings(read_batches(spark, folder))

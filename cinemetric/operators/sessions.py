@@ -1,6 +1,8 @@
 """Rating sessions: maximal runs of a user's ratings in which each rating comes
 less than ``gap`` seconds after the previous one.
 
+Sessions of separate batches merge: those that overlap, ``gap`` included, are one session.
+
 A user may hold a large share of all rows, so no window runs over one user's
 raw rows. Rows are windowed per (user, day); a day's first row starts a session
 unless the user's previous active day ended less than ``gap`` before it, which
@@ -18,10 +20,9 @@ GAP_SECONDS = 1800
 BUCKET_SECONDS = 86400
 
 
-def sessionize(events: DataFrame, gap: int = GAP_SECONDS,
-               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
-    """user_id, session_start, session_end, n_ratings, n_movies: one row per
-    session; session_end is the last rating time plus ``gap``."""
+def session_movies(events: DataFrame, gap: int = GAP_SECONDS,
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """user_id, session (its number for the user), movie_id, n, lo, hi: ratings of each movie in a session."""
     rows = events.select("user_id", "movie_id", "ts",
                          F.floor(F.col("ts") / bucket_seconds).alias("b"))
     in_day = Window.partitionBy("user_id", "b").orderBy("ts")
@@ -42,8 +43,38 @@ def sessionize(events: DataFrame, gap: int = GAP_SECONDS,
     flag = F.when(first_row, F.col("opens")).otherwise(F.col("brk"))
     running = F.sum(flag).over(in_day.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     numbered = joined.withColumn("session", F.col("offset") + running)
-    per_movie = numbered.groupBy("user_id", "session", "movie_id").agg(
+    return numbered.groupBy("user_id", "session", "movie_id").agg(
         F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi"))
+
+
+def partial_sessions(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
+    """user_id, session_start, session_end, n_ratings, movie_ids of one batch of ratings."""
+    return session_movies(events, gap).groupBy("user_id", "session").agg(
+        F.min("lo").alias("session_start"), (F.max("hi") + gap).cast("long").alias("session_end"),
+        F.sum("n").alias("n_ratings"), F.collect_list("movie_id").alias("movie_ids")).drop("session")
+
+
+def merge_sessions(parts: DataFrame) -> DataFrame:
+    """The sessions of all ratings from the partial sessions of their batches.
+
+    A user has at most one partial session for each ``gap`` of time and batch, so a window over one user stays
+    small however often they rate.
+    """
+    by_start = Window.partitionBy("user_id").orderBy("session_start")
+    reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.when(F.col("session_start") < reached, 0).otherwise(1)
+    numbered = parts.withColumn("opens", opens).withColumn("session", F.sum("opens").over(by_start))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_ratings").alias("n_ratings"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("movie_ids")))).cast("long").alias("n_movies")).drop("session")
+
+
+def sessionize(events: DataFrame, gap: int = GAP_SECONDS,
+               bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+    """user_id, session_start, session_end, n_ratings, n_movies: one row per
+    session; session_end is the last rating time plus ``gap``."""
+    per_movie = session_movies(events, gap, bucket_seconds)
     return per_movie.groupBy("user_id", "session").agg(
         F.min("lo").alias("session_start"), (F.max("hi") + gap).alias("session_end"),
         F.sum("n").cast("bigint").alias("n_ratings"), F.count(F.lit(1)).alias("n_movies")) \

@@ -2,7 +2,7 @@
 
 Ratings arrive in two batches split at 2010-01-01 UTC (ts < 1262304000 and the
 rest). Each table is built from the first batch, the second is merged, and the
-second is offered again, which the ledger refuses; the result equals a
+second is offered again, which changes nothing; the result equals a
 recomputation over all ratings.
 """
 
@@ -11,41 +11,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetric.operators.incremental import (apply_latest_batch, apply_rating_batch,
-                                              movie_stats_view)
+from cinemetric.operators import incremental
 from cinemetric.session import fresh_dir
-from cinemetric.sinks.tables import MergeTable
 from cinemetric.sources.tables import read_table
 
 SPLIT_TS = 1262304000
 
 
-def _batches(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return ratings.filter(F.col("ts") < SPLIT_TS), ratings.filter(F.col("ts") >= SPLIT_TS)
+def _batches(ratings: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    first, second = ratings.filter(F.col("ts") < SPLIT_TS), ratings.filter(F.col("ts") >= SPLIT_TS)
+    return first, second, second
 
 
 def incremental_movie_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-movie statistics kept current by merging rating batches."""
-    ratings = read_table(spark, data_dir, "ratings")
-    table = MergeTable(spark, fresh_dir(spark, "movie-stats-table"), ["movie_id"])
-    first, second = _batches(ratings)
-    apply_rating_batch(table, first)
-    apply_rating_batch(table, second)
-    if apply_rating_batch(table, second):
-        raise RuntimeError("a batch was merged twice")
-    return movie_stats_view(table, read_table(spark, data_dir, "movies"))
+    folder = fresh_dir(spark, "movie-stats-table")
+    for batch in _batches(read_table(spark, data_dir, "ratings")):
+        incremental.apply_rating_batch(folder, batch)
+    return incremental.movie_stats_view(spark, folder, read_table(spark, data_dir, "movies"))
 
 
 def latest_rating_per_user_movie(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest rating per (user, movie), kept as an upserted table."""
-    ratings = read_table(spark, data_dir, "ratings")
-    table = MergeTable(spark, fresh_dir(spark, "latest-rating-table"), ["user_id", "movie_id"])
-    first, second = _batches(ratings)
-    apply_latest_batch(table, first)
-    apply_latest_batch(table, second)
-    if apply_latest_batch(table, second):
-        raise RuntimeError("a batch was applied twice")
-    return table.read()
+    folder = fresh_dir(spark, "latest-rating-table")
+    for batch in _batches(read_table(spark, data_dir, "ratings")):
+        incremental.apply_latest_batch(folder, batch)
+    return incremental.latest_ratings_view(spark, folder)
 
 
 # Equivalent SQL (DuckDB): the per-movie statistics over all ratings.

@@ -1,9 +1,5 @@
-"""Structured Streaming jobs over a landing folder of parquet files.
+"""Structured Streaming jobs over a parquet landing folder.
 
-Each job reads its input folder as a stream and keeps its progress (offsets and
-aggregation state) in a checkpoint folder. Results are kept in merge-on-read
-update logs: every micro-batch writes the rows it changed to a folder named by
-its batch id, which a replay after a restart rewrites with the same rows, so a
-query stopped and restarted from its checkpoint ends with the same result as
-one uninterrupted run.
+Every job keeps its progress in a checkpoint folder and stores each micro-batch in a
+folder of its own, so stopping and restarting a job changes nothing in its result.
 """
