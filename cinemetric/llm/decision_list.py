@@ -27,6 +27,8 @@ RATES = {
     "repeated_words": "n_repeat_words / greatest(n_words, 1)",
     "repeated_lines": "n_dup_lines / greatest(n_words, 1)",
 }
+#: Columns that ``statistics`` makes.
+COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
 #: Candidate thresholds for each rate.
 CUTS = 48
 
@@ -38,32 +40,40 @@ def statistics(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words inside three-word windows that the text has twice
     or more. The windows' hashes are packed with their positions into one number each and
     sorted, so repeats are neighbours and a long text costs little more than its length.
+    Packing shortens the hashes of long texts, so the repeats found are compared again by whole hashes.
+    Columns of the names made here are replaced; all others stay.
     """
-    others = [c for c in docs.columns if c not in ("text", "words", "packed", "again", "lines")]
+    kept = [c for c in docs.columns if c != "text" and c not in COUNTS]
+    others = ["row"]
     text = F.coalesce(F.col("text"), F.lit(""))
-    words = docs.select(*others, text.alias("text"), F.expr(
+    words = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), text.alias("text"), F.expr(
         r"filter(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), w -> w <> '')").alias("words"))
     # Binding the number of position bits to a lambda's variable computes it once for a text.
     packed = words.select(
-        *others, "text", F.size("words").alias("n_words"), F.expr(
+        *others, "text", "words", F.size("words").alias("n_words"), F.expr(
             """transform(array(length(bin(size(words)))), bits -> sort_array(
                  transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
                    shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), bits) | i)))[0]""").alias("packed"))
     # Neighbours with the same hash are repeats; their positions are the low bits.
-    places = packed.select(*others, "text", "n_words", F.expr(
+    likely = packed.select(*others, "text", "words", "n_words", F.expr(
         """transform(array(length(bin(n_words))), bits -> sort_array(transform(
              filter(packed, (x, i) -> shiftrightunsigned(x, bits) <=> shiftrightunsigned(get(packed, i + 1), bits)
                     or shiftrightunsigned(x, bits) <=> shiftrightunsigned(get(packed, i - 1), bits)),
-             x -> x & (shiftleft(1L, bits) - 1))))[0]""").alias("again"))
+             x -> int(x & (shiftleft(1L, bits) - 1)))))[0]""").alias("likely"))
+    places = likely.select(*others, "text", "n_words", F.expr(
+        """transform(array(sort_array(transform(likely, i -> struct(
+                 xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) AS hash, i AS i)))), found -> sort_array(transform(
+             filter(found, (x, k) -> x.hash <=> get(found, k + 1).hash or x.hash <=> get(found, k - 1).hash),
+             x -> x.i)))[0]""").alias("again"))
     lines = F.expr(r"filter(split(text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')")
     lined = places.select("*", lines.alias("lines"))
     return lined.select(
-        *others, F.col("n_words").cast("long"),
+        "row.*", F.col("n_words").cast("long"),
         F.length(F.regexp_replace("text", r"[\x20\x09-\x0D]+", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.expr("""if(size(again) = 0, 0L, 3L + aggregate(
-                  zip_with(slice(again, 1, size(again) - 1), slice(again, 2, size(again) - 1), (a, b) -> least(b - a, 3L)),
+                  zip_with(slice(again, 1, size(again) - 1), slice(again, 2, size(again) - 1), (a, b) -> bigint(least(b - a, 3))),
                   0L, (sum, x) -> sum + x))""").alias("n_repeat_words"),
         F.regexp_count("text", F.lit(r"\p{Lu}")).cast("long").alias("n_capitals"),
         F.regexp_count("text", F.lit("[!?]")).cast("long").alias("n_marks"))
@@ -181,8 +191,7 @@ def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
     windows, fail whatever the rules say. ``rule`` is the rule that covers the text, 0 if
     none. NULL texts have no words. Columns of these names in ``docs`` are replaced.
     """
-    made = {"n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks",
-            "base_failed", "rule", "kept"}
+    made = {*COUNTS, "base_failed", "rule", "kept"}
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return statistics(docs.select(*[c for c in docs.columns if c not in made])) \
         .withColumns({"base_failed": failed, "rule": rules.column()}) \

@@ -36,6 +36,7 @@ def test_statistics_match_plain_python(spark):
     found = {r.doc_id: (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words)
              for r in decision_list.statistics(docs).collect()}
     assert found == {i: plain_statistics(t) for i, t in enumerate(texts)}
+    assert {r.words for r in decision_list.statistics(docs).select("words").collect()} == {"w"}
 
 
 def test_rules_on_held_out_rows(spark, data_root):
