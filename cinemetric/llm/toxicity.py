@@ -37,10 +37,6 @@ AROUND = ".,;:!?\"'()[]*-_"
 BEGINNING = 4
 
 
-def words_of(text: str) -> list[str]:
-    return WORD.findall(text.lower())
-
-
 def features(text: str | None, lexicon: frozenset[str], beginnings: frozenset[str]) -> tuple[float, ...]:
     """The dense features of one text, each a share of its words or characters."""
     text = text or ""
@@ -58,23 +54,20 @@ def features(text: str | None, lexicon: frozenset[str], beginnings: frozenset[st
     return (len(hits) / n, started / n, disguised / n, addressed / n, capitals / chars, marks / chars, other / chars)
 
 
-def learn_lexicon(rows: DataFrame, least: int = 3, ratio: float = 8.0, most: int = 5000) -> tuple[frozenset, frozenset]:
+def learn_lexicon(rows: DataFrame, least: int = 3, ratio: float = 8.0) -> tuple[frozenset, frozenset]:
     """Words and word beginnings whose share of toxic rows is ``ratio`` times that of others.
 
-    ``rows`` has text and toxic. Terms need ``least`` toxic rows; the ``most`` frequent stay.
+    ``rows`` has text and toxic. Terms need ``least`` toxic rows, so the labelled rows bound their number.
     """
-    @F.udf("array<string>")
-    def terms(text):
-        words = set(words_of(text or ""))
-        return [*words, *{word[:BEGINNING] + "~" for word in words if len(word) > BEGINNING}]
-
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), F.lit(0)))
+    beginnings = F.transform(F.filter(words, lambda w: F.length(w) > BEGINNING), lambda w: F.concat(F.substring(w, 1, BEGINNING), F.lit("~")))
     n = {r["toxic"]: r["n"] for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = F.sum("toxic"), F.sum(1 - F.col("toxic"))
-    found = rows.select("toxic", F.explode(terms("text")).alias("term")).groupBy("term").agg(
+    found = rows.select("toxic", F.explode(F.array_union(words, beginnings)).alias("term")).groupBy("term").agg(
         toxic.alias("toxic"), clean.alias("clean")) \
         .filter((F.col("toxic") >= least)
                 & (F.col("toxic") * max(1, n.get(0, 0)) > ratio * (F.col("clean") + 0.5) * max(1, n.get(1, 0)))) \
-        .orderBy(F.desc("toxic"), "term").limit(most).collect()
+        .select("term").collect()
     terms_found = [r["term"] for r in found]
     return (frozenset(t for t in terms_found if t[-1] != "~"), frozenset(t[:-1] for t in terms_found if t[-1] == "~"))
 
