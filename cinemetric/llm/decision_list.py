@@ -40,7 +40,8 @@ def statistics(docs: DataFrame) -> DataFrame:
     ``n_repeat_words`` counts the words inside three-word windows that the text has twice
     or more. The windows' hashes are packed with their positions into one number each and
     sorted, so repeats are neighbours and a long text costs little more than its length.
-    Packing shortens the hashes of long texts, so the repeats found are compared again by whole hashes.
+    Packing shortens the hashes, so in texts of over 32,768 words the repeats found are compared again by
+    whole hashes; in shorter texts at least 48 bits of each are left.
     Columns of the names made here are replaced; all others stay.
     """
     kept = [c for c in docs.columns if c != "text" and c not in COUNTS]
@@ -50,21 +51,21 @@ def statistics(docs: DataFrame) -> DataFrame:
         r"filter(split(coalesce(text, ''), '[\\x20\\x09-\\x0D]+'), w -> w <> '')").alias("words"))
     # Binding the number of position bits to a lambda's variable computes it once for a text.
     packed = words.select(
-        *others, "text", "words", F.size("words").alias("n_words"), F.expr(
+        *others, "text", F.expr("if(size(words) > 32768, words, NULL)").alias("long_words"), F.size("words").alias("n_words"), F.expr(
             """transform(array(length(bin(size(words)))), bits -> sort_array(
                  transform(slice(words, 1, greatest(size(words) - 2, 0)), (w, i) ->
                    shiftleft(xxhash64(w, get(words, i + 1), get(words, i + 2)), bits) | i)))[0]""").alias("packed"))
     # Neighbours with the same hash are repeats; their positions are the low bits.
-    likely = packed.select(*others, "text", "words", "n_words", F.expr(
+    likely = packed.select(*others, "text", "long_words", "n_words", F.expr(
         """transform(array(length(bin(n_words))), bits -> sort_array(transform(
              filter(packed, (x, i) -> shiftrightunsigned(x, bits) <=> shiftrightunsigned(get(packed, i + 1), bits)
                     or shiftrightunsigned(x, bits) <=> shiftrightunsigned(get(packed, i - 1), bits)),
              x -> int(x & (shiftleft(1L, bits) - 1)))))[0]""").alias("likely"))
     places = likely.select(*others, "text", "n_words", F.expr(
-        """transform(array(sort_array(transform(likely, i -> struct(
-                 xxhash64(get(words, i), get(words, i + 1), get(words, i + 2)) AS hash, i AS i)))), found -> sort_array(transform(
+        """if(long_words IS NULL, likely, transform(array(sort_array(transform(likely, i -> struct(
+                 xxhash64(get(long_words, i), get(long_words, i + 1), get(long_words, i + 2)) AS hash, i AS i)))), found -> sort_array(transform(
              filter(found, (x, k) -> x.hash <=> get(found, k + 1).hash or x.hash <=> get(found, k - 1).hash),
-             x -> x.i)))[0]""").alias("again"))
+             x -> x.i)))[0])""").alias("again"))
     lines = F.expr(r"filter(split(text, '\n'), x -> x rlike '[^\\x20\\x09-\\x0D]')")
     lined = places.select("*", lines.alias("lines"))
     return lined.select(
