@@ -2,8 +2,7 @@
 
 Features for a model must not see the future. Totals here cover rows with a strictly
 smaller time only, and rows of one moment never see each other. A movie or user may hold a
-large share of all rows, so windows run over one row per moment within a span of time, and
-start from the totals of earlier spans.
+large share of all rows; theirs are cut into spans of time that start from the totals of earlier spans.
 """
 
 from __future__ import annotations
@@ -14,46 +13,37 @@ from pyspark.sql import functions as F
 from cinemetric.functions.genres import genre_set
 from cinemetric.functions.text import normalize_tag
 from cinemetric.operators.catalogue import one_genres_per_movie
-from cinemetric.operators.windows import BUCKET_SECONDS
-from cinemetric.session import materialize
+from cinemetric.operators.windows import BUCKET_SECONDS, busy_keys, movie_totals, running_totals, with_span
+from cinemetric.session import ROWS_PER_TASK, materialize, partitions_for
 
 
-def totals_before(moments: DataFrame, keys: list[str], span: int = BUCKET_SECONDS) -> DataFrame:
-    """``moments`` (keys, ts, n, total, one row per key and ts) with n and total replaced by their sums over
-    the key's smaller ts; 0 if there are none."""
-    spans = moments.withColumn("span", F.floor(F.col("ts") / span))
-    earlier = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    sums = spans.groupBy(*keys, "span").agg(F.sum("n").alias("sn"), F.sum("total").alias("st")).select(
-        *keys, "span", F.coalesce(F.sum("sn").over(earlier), F.lit(0)).alias("an"),
-        F.coalesce(F.sum("st").over(earlier), F.lit(0.0)).alias("at"))
-    inside = Window.partitionBy(*keys, "span").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    local = spans.withColumns({"n": F.coalesce(F.sum("n").over(inside), F.lit(0)),
-                               "total": F.coalesce(F.sum("total").over(inside), F.lit(0.0))})
-    return local.join(sums, [*keys, "span"]).withColumns(
-        {"n": F.col("n") + F.col("an"), "total": F.col("total") + F.col("at")}).drop("span", "an", "at")
-
-
-def training_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+def training_features(ratings: DataFrame, movies: DataFrame, busy: int | None = None) -> DataFrame:
     """Every rating with the number and mean of earlier ratings of its user, of its movie, and of its user
-    for movies of the same genres, where a movie weighs once for each genre shared."""
-    n, total = F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
-    per_movie = totals_before(ratings.groupBy("movie_id", "ts").agg(n, total), ["movie_id"])
+    for movies of the same genres, where a movie weighs once for each genre shared.
+
+    Rows are shuffled twice, by movie and by user. They meet their genres within a task, and are
+    one row again before they leave it.
+    """
     # Written first, so that adaptive execution can broadcast it or split a hot movie's rows.
     genres = materialize(one_genres_per_movie(movies).select("movie_id", genre_set("genres").alias("genres")), "genre-sets")
     # The empty genre stands for all of a user's ratings; real genres are never empty.
     genre = F.explode(F.concat(F.array(F.lit("")), F.coalesce("genres", F.array().cast("array<string>")))).alias("genre")
-    by_genre = ratings.join(genres, "movie_id", "left").select("user_id", "movie_id", "ts", "rating", genre)
-    moments = by_genre.groupBy("user_id", "genre", "ts").agg(n, total, F.collect_set("movie_id").alias("movie_ids"))
-    seen = totals_before(moments, ["user_id", "genre"]).select(
-        "user_id", "genre", "ts", "n", "total", F.explode("movie_ids").alias("movie_id"))
+    users = busy_keys(ratings, "user_id", busy)
+    busy_rows = with_span(ratings.join(F.broadcast(users), "user_id"), users, "user_id", BUCKET_SECONDS) \
+        .join(genres, "movie_id", "left").select("user_id", "span", "rating", genre)
+    by_movie = movie_totals(ratings, -1, busy=busy).withColumnsRenamed({"n": "movie_n", "total": "movie_total"})
+    by_user = with_span(by_movie.join(genres, "movie_id", "left"), users, "user_id", BUCKET_SECONDS) \
+        .repartition(partitions_for(ratings, ROWS_PER_TASK // 4), "user_id", "span")
+    row = ["user_id", "span", "row", "movie_id", "rating", "ts", "movie_n", "movie_total"]
+    by_genre = by_user.withColumn("row", F.monotonically_increasing_id()).select(*row, genre)
     every, shared = F.col("genre") == "", F.col("genre") != ""
-    per_user = seen.groupBy("user_id", "movie_id", "ts").agg(
+    found = running_totals(by_genre, ["user_id", "genre"], -1, busy_rows).groupBy(*row).agg(
         F.sum(F.when(every, F.col("n"))).alias("un"), F.sum(F.when(every, F.col("total"))).alias("ut"),
         F.coalesce(F.sum(F.when(shared, F.col("n"))), F.lit(0)).alias("gn"), F.sum(F.when(shared, F.col("total"))).alias("gt"))
     mean = lambda total, n: F.when(F.col(n) > 0, F.col(total) / F.col(n))
-    return ratings.join(per_user, ["user_id", "movie_id", "ts"]).join(per_movie, ["movie_id", "ts"]).select(
+    return found.select(
         "user_id", "movie_id", "rating", "ts", F.col("un").alias("user_n"), mean("ut", "un").alias("user_avg"),
-        F.col("n").alias("movie_n"), mean("total", "n").alias("movie_avg"),
+        "movie_n", mean("movie_total", "movie_n").alias("movie_avg"),
         F.col("gn").alias("user_genre_n"), mean("gt", "gn").alias("user_genre_avg"))
 
 

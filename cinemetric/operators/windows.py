@@ -6,9 +6,9 @@ here is partitioned by movie or user alone over raw rows:
 
 * a user's mean is an aggregate, written out and joined back (adaptive execution
   splits a hot user's join partition only next to a plain input);
-* a movie's ratings are first reduced to one row per second, so its (movie, 30-day
-  bucket) windows have a bounded length; each bucket starts from the totals of the
-  movie's earlier buckets, which come from a small per-bucket table;
+* ratings are dealt out by movie in partitions of bounded size and never joined back;
+  a movie with too many for one task is cut into 30-day buckets, and each bucket starts from
+  the totals of the movie's earlier buckets, which come from a small per-bucket table;
 * a yearly trend windows over one row per (movie, year).
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinemetric.functions.dates import utc_year
-from cinemetric.session import materialize
+from cinemetric.session import ROWS_PER_TASK, materialize, partitions_for
 
 BUCKET_SECONDS = 30 * 86400
 
@@ -31,24 +31,44 @@ def user_normalized_ratings(ratings: DataFrame) -> DataFrame:
         (F.col("rating") - F.col("user_mean")).alias("centered"))
 
 
-def movie_running_average(ratings: DataFrame, bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
+def busy_keys(ratings: DataFrame, key: str, rows: int | None = None) -> DataFrame:
+    """The keys with more than ``rows`` ratings, by default those too large for one task. At most a thousand."""
+    rows = max(ROWS_PER_TASK // 4, ratings.count() // 1000) if rows is None else rows
+    return ratings.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > rows).select(key)
+
+
+def with_span(ratings: DataFrame, busy: DataFrame, key: str, seconds: int) -> DataFrame:
+    """``ratings`` with ``span``: the number of the span of time for busy keys, NULL for others."""
+    marked = busy.select(key, F.lit(True).alias("_busy"))
+    return ratings.join(F.broadcast(marked), key, "left").withColumn(
+        "span", F.when(F.col("_busy"), F.floor(F.col("ts") / seconds))).drop("_busy")
+
+
+def running_totals(rows: DataFrame, keys: list[str], last: int, busy_rows: DataFrame) -> DataFrame:
+    """``rows`` (keys, span, ts, rating, ...) with n and total: how many ratings the same keys have up to ``last``
+    seconds after the row's ts, and their sum. ``busy_rows`` are the rows that have a span."""
+    inside = Window.partitionBy(*keys, "span").orderBy("ts").rangeBetween(Window.unboundedPreceding, last)
+    earlier = Window.partitionBy(*keys).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    before = busy_rows.groupBy(*keys, "span").agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_total")).select(
+        *keys, "span", F.sum("_n").over(earlier).alias("_n"), F.sum("_total").over(earlier).alias("_total"))
+    local = rows.withColumns({"n": F.count(F.lit(1)).over(inside), "total": F.sum("rating").over(inside)})
+    return local.join(F.broadcast(before), [*keys, "span"], "left").withColumns(
+        {"n": F.col("n") + F.coalesce("_n", F.lit(0)),
+         "total": F.coalesce("total", F.lit(0.0)) + F.coalesce("_total", F.lit(0.0))}).drop("_n", "_total")
+
+
+def movie_totals(ratings: DataFrame, last: int, seconds: int = BUCKET_SECONDS, busy: int | None = None) -> DataFrame:
+    """Every rating with n and total: the ratings of its movie up to ``last`` seconds after it, and their sum."""
+    spans = with_span(ratings, busy_keys(ratings, "movie_id", busy), "movie_id", seconds)
+    dealt = spans.repartition(partitions_for(ratings), "movie_id", "span")
+    return running_totals(dealt, ["movie_id"], last, spans.filter("span IS NOT NULL")).drop("span")
+
+
+def movie_running_average(ratings: DataFrame, bucket_seconds: int = BUCKET_SECONDS, busy: int | None = None) -> DataFrame:
     """user_id, movie_id, ts, rating, running_n, running_avg: the movie's count
     and mean over its ratings with ts at or before the row's ts."""
-    moments = ratings.groupBy("movie_id", "ts").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s")) \
-        .withColumn("bucket", F.floor(F.col("ts") / bucket_seconds))
-    earlier = Window.partitionBy("movie_id").orderBy("bucket") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = moments.groupBy("movie_id", "bucket").agg(F.sum("n").alias("bn"), F.sum("s").alias("bs")).select(
-        "movie_id", "bucket", F.coalesce(F.sum("bn").over(earlier), F.lit(0)).alias("on"),
-        F.coalesce(F.sum("bs").over(earlier), F.lit(0.0)).alias("os"))
-    upto = Window.partitionBy("movie_id", "bucket").orderBy("ts") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = moments.select("movie_id", "ts", "bucket", F.sum("n").over(upto).alias("ln"), F.sum("s").over(upto).alias("ls"))
-    n = F.col("on") + F.col("ln")
-    running = local.join(offsets, ["movie_id", "bucket"]).select(
-        "movie_id", "ts", n.cast("bigint").alias("running_n"), ((F.col("os") + F.col("ls")) / n).alias("running_avg"))
-    return ratings.join(running, ["movie_id", "ts"]).select(
-        "user_id", "movie_id", "ts", "rating", "running_n", "running_avg")
+    return movie_totals(ratings, Window.currentRow, bucket_seconds, busy).select(
+        "user_id", "movie_id", "ts", "rating", F.col("n").alias("running_n"), (F.col("total") / F.col("n")).alias("running_avg"))
 
 
 def movie_yearly_trend(ratings: DataFrame) -> DataFrame:

@@ -104,3 +104,12 @@ def test_exported_files_read_back(spark, small_dir, tmp_path):
             keys = [(int(row[0]), int(row[1])) for row in rows]
             assert keys == sorted(keys)
     assert scan_ratings(spark, str(tmp_path / "ratings.csv")).count() == tables["ratings"].count()
+
+
+def test_features_of_busy_users_and_movies_are_the_same(spark):
+    rng = random.Random(2)
+    rows = [(rng.randrange(3), rng.randrange(4), rng.randrange(1, 11) / 2, rng.randrange(12) * 10 ** 6) for _ in range(200)]
+    ratings = spark.createDataFrame(rows, RATINGS)
+    movies = spark.createDataFrame([(0, "A|B"), (1, "B|C"), (2, None)], "movie_id long, genres string").selectExpr("movie_id", "'x' AS title", "genres")
+    found = [sorted(map(str, history.training_features(ratings, movies, busy=busy).collect())) for busy in (0, 10 ** 6)]
+    assert len(found[0]) == 200 and found[0] == found[1]
