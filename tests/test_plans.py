@@ -7,6 +7,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from cinemetric.operators import activity, genome
 from cinemetric.operators.ratings import genre_ratings
 from cinemetric.operators.tags import tag_relevance
 from cinemetric.sources.tables import read_table
@@ -40,3 +41,16 @@ def test_tag_job_plan(spark, sf_dir):
     assert "PushedFilters: [IsNotNull(relevance), GreaterThanOrEqual(relevance,0.0)" in plan
     assert "ReadSchema: struct<tag_id:bigint,relevance:double>" in plan
     assert "partial_sum" in plan
+
+
+def _summed_in_scan(df) -> bool:
+    """Whether rows are summed before they are dealt out by key."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    dealt = out.getvalue().split("REPARTITION_BY_NUM")
+    return len(dealt) == 1 or "HashAggregate" in dealt[1].split("FileScan")[0]
+
+
+def test_tag_coverage_deals_cells_out_first(spark, sf_dir):
+    assert not _summed_in_scan(genome.tag_coverage_per_movie(read_table(spark, sf_dir, "genome_tags"), read_table(spark, sf_dir, "genome_scores")))
