@@ -54,3 +54,7 @@ def _summed_in_scan(df) -> bool:
 
 def test_tag_coverage_deals_cells_out_first(spark, sf_dir):
     assert not _summed_in_scan(genome.tag_coverage_per_movie(read_table(spark, sf_dir, "genome_tags"), read_table(spark, sf_dir, "genome_scores")))
+
+
+def test_tag_profile_deals_cells_out_first(spark, sf_dir):
+    assert not _summed_in_scan(genome.tag_relevance_profile(read_table(spark, sf_dir, "genome_scores")))
