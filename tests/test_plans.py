@@ -58,3 +58,8 @@ def test_tag_coverage_deals_cells_out_first(spark, sf_dir):
 
 def test_tag_profile_deals_cells_out_first(spark, sf_dir):
     assert not _summed_in_scan(genome.tag_relevance_profile(read_table(spark, sf_dir, "genome_scores")))
+
+
+def test_tag_correlation_deals_cells_out_first(spark, sf_dir):
+    names = "genome_scores", "ratings", "genome_tags"
+    assert not _summed_in_scan(genome.tag_rating_correlation(*(read_table(spark, sf_dir, name) for name in names)))
