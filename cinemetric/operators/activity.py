@@ -15,7 +15,7 @@ from cinemetric.functions.dates import utc_day, utc_year
 from cinemetric.functions.genres import genre_set, job_genre_tokens
 from cinemetric.functions.titles import decade, release_year
 from cinemetric.operators.catalogue import one_genres_per_movie
-from cinemetric.session import materialize
+from cinemetric.session import materialize, partitions_for
 
 
 def user_rating_stats(ratings: DataFrame) -> DataFrame:
@@ -86,8 +86,10 @@ def movie_genre_sets(movies: DataFrame) -> DataFrame:
 def user_genre_affinity(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """user_id, genre, n_ratings, avg_rating over the user's ratings of movies
     carrying the genre."""
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"),
-                                                          F.sum("rating").alias("s"))
+    # Pairs hardly repeat, so they are dealt out before they are summed: summing them in each task of the scan
+    # would fill memory, the more the larger the files are.
+    pairs = ratings.select("user_id", "movie_id", "rating").repartition(partitions_for(ratings), "user_id", "movie_id")
+    per_pair = pairs.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
     # Written first, so that adaptive execution can broadcast it or split a hot movie's rows.
     genres = materialize(movie_genre_sets(movies), "movie-genres")
     joined = per_pair.join(genres, "movie_id")

@@ -63,3 +63,7 @@ def test_tag_profile_deals_cells_out_first(spark, sf_dir):
 def test_tag_correlation_deals_cells_out_first(spark, sf_dir):
     names = "genome_scores", "ratings", "genome_tags"
     assert not _summed_in_scan(genome.tag_rating_correlation(*(read_table(spark, sf_dir, name) for name in names)))
+
+
+def test_genre_affinity_deals_pairs_out_first(spark, sf_dir):
+    assert not _summed_in_scan(activity.user_genre_affinity(read_table(spark, sf_dir, "movies"), read_table(spark, sf_dir, "ratings")))
