@@ -69,7 +69,8 @@ def _user_sums(edges: DataFrame, y: DataFrame) -> DataFrame:
 def _corating_product(edges: DataFrame, y: DataFrame, per_user: DataFrame, n_raters: DataFrame) -> DataFrame:
     """movie_id, cy: (C y) for y given per movie (missing entries are 0), from its sums per user."""
     back = edges.join(per_user, "user_id").groupBy("movie_id").agg(F.sum("s").alias("t"))
-    return back.join(n_raters, "movie_id").join(y, "movie_id", "left") \
+    # Merged, as a broadcast in each round would send every movie through the driver for a join of small tables.
+    return back.join(n_raters.hint("merge"), "movie_id").join(y.hint("merge"), "movie_id", "left") \
         .select("movie_id", (F.col("t") - F.col("n") * F.coalesce("y", F.lit(0.0))).alias("cy"))
 
 
@@ -107,7 +108,7 @@ def movie_corating_pagerank(ratings: DataFrame, damping: float = 0.85,
         y = rank.filter(F.col("w") > 0).select("movie_id", (F.col("r") / F.col("w")).alias("y"))
         per_user = _user_sums(edges, y)
         cy = _corating_product(edges, y, per_user, n_raters)
-        new = rank.join(cy, "movie_id", "left").select(
+        new = rank.join(cy.hint("merge"), "movie_id", "left").select(
             "movie_id", "w", F.col("r").alias("old"),
             (F.lit(base) + F.lit(damping) * (F.coalesce("cy", F.lit(0.0))
                                              + F.lit(dangling / n_movies))).alias("r"))

@@ -86,3 +86,11 @@ def test_components_on_a_long_chain(spark):
 
 def test_pagerank_of_no_ratings_is_empty(spark):
     assert movie_corating_pagerank(spark.createDataFrame([], "user_id long, movie_id long")).count() == 0
+
+
+def test_movie_tables_are_merged_not_broadcast(spark, capsys):
+    from cinemetric.operators.graph import _corating_product
+    table = lambda *columns: spark.range(4).selectExpr(*columns)
+    _corating_product(table("id % 2 AS user_id", "id AS movie_id"), table("id AS movie_id", "1.0D AS y"),
+                      table("id AS user_id", "1.0D AS s"), table("id AS movie_id", "1 AS n")).explain()
+    assert capsys.readouterr().out.count("SortMergeJoin") == 2
