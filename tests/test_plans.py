@@ -7,7 +7,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from cinemetric.operators import activity, genome
+from cinemetric.operators import activity, genome, learning, similarity
 from cinemetric.operators.ratings import genre_ratings
 from cinemetric.operators.tags import tag_relevance
 from cinemetric.sources.tables import read_table
@@ -65,5 +65,11 @@ def test_tag_correlation_deals_cells_out_first(spark, sf_dir):
     assert not _summed_in_scan(genome.tag_rating_correlation(*(read_table(spark, sf_dir, name) for name in names)))
 
 
+def test_movie_vectors_deal_cells_out_first(spark, sf_dir):
+    scores = read_table(spark, sf_dir, "genome_scores")
+    assert not _summed_in_scan(learning.genome_feature_vectors(scores))
+    assert not _summed_in_scan(similarity.genome_vectors(scores))
+
+
 def test_genre_affinity_deals_pairs_out_first(spark, sf_dir):
     assert not _summed_in_scan(activity.user_genre_affinity(read_table(spark, sf_dir, "movies"), read_table(spark, sf_dir, "ratings")))
