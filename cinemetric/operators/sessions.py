@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinemetric.session import materialize, partitions_for
+
 GAP_SECONDS = 1800
 BUCKET_SECONDS = 86400
 
@@ -48,26 +50,41 @@ def session_movies(events: DataFrame, gap: int = GAP_SECONDS,
 
 
 def partial_sessions(events: DataFrame, gap: int = GAP_SECONDS) -> DataFrame:
-    """user_id, session_start, session_end, n_ratings, movie_ids of one batch of ratings."""
-    return session_movies(events, gap).groupBy("user_id", "session").agg(
-        F.min("lo").alias("session_start"), (F.max("hi") + gap).cast("long").alias("session_end"),
-        F.sum("n").alias("n_ratings"), F.collect_list("movie_id").alias("movie_ids")).drop("session")
+    """user_id, stretch, movie_id, session_start, session_end, n_ratings of one batch of ratings.
+
+    A stretch is ``gap`` seconds of time, so a user's ratings within it share a session whatever other batches hold.
+    """
+    stretch = F.col("ts") - F.pmod("ts", F.lit(gap))
+    rows = events.filter("user_id is not null and ts is not null").withColumn("stretch", stretch)
+    return rows.repartition(partitions_for(events), "user_id", "stretch").groupBy("user_id", "stretch", "movie_id").agg(
+        F.min("ts").alias("session_start"), (F.max("ts") + gap).cast("long").alias("session_end"),
+        F.count(F.lit(1)).alias("n_ratings"))
 
 
 def merge_sessions(parts: DataFrame) -> DataFrame:
     """The sessions of all ratings from the partial sessions of their batches.
 
-    A user has at most one partial session for each ``gap`` of time and batch, so a window over one user stays
-    small however often they rate.
+    A user has one row for each stretch of time, so a window over one user stays small however often they rate.
+    Movies are counted within stretches; only sessions that go on from one stretch to the next count theirs again.
     """
-    by_start = Window.partitionBy("user_id").orderBy("session_start")
-    reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.when(F.col("session_start") < reached, 0).otherwise(1)
-    numbered = parts.withColumn("opens", opens).withColumn("session", F.sum("opens").over(by_start))
-    return numbered.groupBy("user_id", "session").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("n_ratings").alias("n_ratings"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("movie_ids")))).cast("long").alias("n_movies")).drop("session")
+    totals = (F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+              F.sum("n_ratings").alias("n_ratings"))
+    movies = F.count("movie_id").alias("n_movies")
+    n = partitions_for(parts)
+    stretches = parts.repartition(n, "user_id", "stretch").groupBy("user_id", "stretch", "movie_id").agg(*totals) \
+        .groupBy("user_id", "stretch").agg(*totals, movies).repartition(n, "user_id")
+    by_time = Window.partitionBy("user_id").orderBy("stretch")
+    goes_on = F.coalesce(F.col("session_start") < F.lag("session_end").over(by_time), F.lit(False))
+    continued = F.coalesce(F.lead("session_start").over(by_time) < F.col("session_end"), F.lit(False))
+    opened = F.last(F.when(~F.col("goes_on"), F.col("stretch")), ignorenulls=True).over(by_time)
+    marked = materialize(stretches.withColumns({"goes_on": goes_on, "continued": continued})
+                         .withColumn("session", opened), "sessions")
+    whole = marked.filter("not goes_on and not continued").select(
+        "user_id", "session_start", "session_end", "n_ratings", "n_movies")
+    pieces = marked.filter("goes_on or continued").select("user_id", "stretch", "session")
+    joined = parts.join(pieces, ["user_id", "stretch"]).groupBy("user_id", "session", "movie_id").agg(*totals) \
+        .groupBy("user_id", "session").agg(*totals, movies).drop("session")
+    return whole.unionByName(joined)
 
 
 def sessionize(events: DataFrame, gap: int = GAP_SECONDS,
